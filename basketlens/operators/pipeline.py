@@ -67,11 +67,16 @@ class FittedPreprocessing:
     key: str
 
     def stages(self):
-        return [s.transformer for s in self.steps] + [as_doubles(self.design_columns, [self.key])]
+        return [s.transformer for s in self.steps] + [as_doubles(self.design_columns)]
 
     def transform(self, df: DataFrame) -> DataFrame:
+        """The fitted steps applied to ``df``; unknown extra columns are kept."""
         return PipelineModel(stages=self.stages()).transform(df)
 
+    def design(self, df: DataFrame) -> DataFrame:
+        """Key plus the model inputs as doubles, in model order."""
+        return self.transform(df).select(self.key, *self.design_columns)
+
 
 def fit_preprocessing(features: DataFrame, spec: dict) -> FittedPreprocessing:
     """Fit the configured steps in order, each on the previous step's output."""
@@ -141,7 +146,7 @@ def fit_segmentation(features: DataFrame, spec: dict, design: DataFrame | None =
     """Fit preprocessing (unless given) and k-means; returns the fit and the design matrix."""
     prep = preprocessing or fit_preprocessing(features, spec)
     if design is None:
-        design = prep.transform(features)
+        design = prep.design(features)
     params = spec["params"]
     centroids, sizes = fit_kmeans(
         design, prep.design_columns, int(params["n_clusters"]), int(params["random_state"]), key=prep.key

@@ -54,6 +54,17 @@ def _select_statement(exprs: list[str]) -> str:
     return "SELECT " + ", ".join(exprs) + " FROM __THIS__"
 
 
+def _replace_statement(replaced: list[str], exprs: list[str]) -> str:
+    """Projection that swaps ``replaced`` columns for ``exprs`` and keeps every other column.
+
+    Columns the step does not know about (for example copies kept for scoring
+    output) flow through untouched.
+    """
+    return (
+        "SELECT * EXCEPT (" + ", ".join(q(c) for c in replaced) + "), " + ", ".join(exprs) + " FROM __THIS__"
+    )
+
+
 @dataclass
 class FittedStep:
     """One fitted step: its name, the projection and what it learnt."""
@@ -84,18 +95,15 @@ def fit_standard_scaler(df: DataFrame, cols: list[str], name: str = "standard_sc
         raise ValueError(f"scaling: unknown columns {unknown}")
     moments = scaling_moments(df, cols)
     exprs = []
-    for c in df.columns:
-        if c in moments:
-            mean, std = moments[c]
-            mean = 0.0 if mean is None else mean
-            scale = 1.0 if not std else std
-            exprs.append(f"(CAST({q(c)} AS DOUBLE) - {sql_double(mean)}) / {sql_double(scale)} AS {q(c)}")
-        else:
-            exprs.append(q(c))
+    for c in cols:
+        mean, std = moments[c]
+        mean = 0.0 if mean is None else mean
+        scale = 1.0 if not std else std
+        exprs.append(f"(CAST({q(c)} AS DOUBLE) - {sql_double(mean)}) / {sql_double(scale)} AS {q(c)}")
     return FittedStep(
         name,
-        SQLTransformer(statement=_select_statement(exprs)),
-        list(df.columns),
+        SQLTransformer(statement=_replace_statement(cols, exprs)),
+        [c for c in df.columns if c not in cols] + list(cols),
         {"moments": moments},
     )
 
@@ -135,7 +143,6 @@ def fit_one_hot(
     learnt = learn_categories(df, to_learn) if to_learn else {}
     cats = {c: (list(v) if v else learnt[c]) for c, v in categories.items()}
     prefix = prefix or {}
-    passthrough = [q(c) for c in df.columns if c not in cats]
     indicator_exprs, names = [], []
     for c, values in cats.items():
         base = prefix.get(c, c)
@@ -155,7 +162,7 @@ def fit_one_hot(
                 indicator = f"CASE WHEN coalesce({allowed}, FALSE) THEN {indicator} ELSE {failure} END"
             indicator_exprs.append(f"{indicator} AS {q(col_name)}")
             names.append(col_name)
-    statement = _select_statement(passthrough + indicator_exprs)
+    statement = _replace_statement(list(cats), indicator_exprs)
     out_cols = [c for c in df.columns if c not in cats] + names
     return FittedStep(
         name, SQLTransformer(statement=statement), out_cols, {"categories": cats, "indicator_columns": names}
@@ -219,11 +226,10 @@ def fit_pca(df: DataFrame, cols: list[str], n_components: int | None, name: str
         terms = " + ".join(f"{sql_double(vectors[i, j])} * CAST({q(c)} AS DOUBLE)" for j, c in enumerate(cols))
         exprs.append(f"{terms} AS {q(f'{output_prefix}{i}')}")
     rest = [c for c in df.columns if c not in cols]
-    exprs += [q(c) for c in rest]
     total = float(eigenvalues.sum())
     return FittedStep(
         name,
-        SQLTransformer(statement=_select_statement(exprs)),
+        SQLTransformer(statement=_replace_statement(list(cols), exprs)),
         [f"{output_prefix}{i}" for i in range(k)] + rest,
         {
             "features": list(cols),
@@ -234,7 +240,8 @@ def fit_pca(df: DataFrame, cols: list[str], n_components: int | None, name: str
     )
 
 
-def as_doubles(columns: list[str], keep: list[str], name: str = "design_matrix") -> SQLTransformer:
-    """Projection to the model inputs as doubles, plus untouched ``keep`` columns."""
-    exprs = [q(c) for c in keep] + [f"CAST({q(c)} AS DOUBLE) AS {q(c)}" for c in columns]
-    return SQLTransformer(statement=_select_statement(exprs))
+def as_doubles(columns: list[str], name: str = "design_matrix") -> SQLTransformer:
+    """Cast the model inputs to double, keeping every other column."""
+    return SQLTransformer(
+        statement=_replace_statement(columns, [f"CAST({q(c)} AS DOUBLE) AS {q(c)}" for c in columns])
+    )

@@ -37,14 +37,14 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine numeric features standardised (population std); other columns unchanged."""
     features = _features(spark, data_dir)
     step = preprocessing.fit_standard_scaler(features, NUMERIC_FEATURES)
-    return step.transformer.transform(features)
+    return step.transformer.transform(features).select(*features.columns)
 
 
 def one_hot_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators for the configured metals and store types; unknown values fail the job."""
     features = _numeric_as_double(_features(spark, data_dir))
     step = preprocessing.fit_one_hot(features, {c: list(v) for c, v in FIXED_CATEGORIES.items()})
-    return step.transformer.transform(features)
+    return step.transformer.transform(features).select(*step.output_columns)
 
 
 def one_hot_auto(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def one_hot_from_line_domain(spark: SparkSession, data_dir: str) -> DataFrame:
         prefix={"favourite_metal": "metal", "favourite_store_type": "store_type"},
         strict=False,
     )
-    return step.transformer.transform(features)
+    return step.transformer.transform(features).select(*step.output_columns)
 
 
 def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,13 +130,13 @@ def design_matrix(spark: SparkSession, data_dir: str, spec: dict | None = None):
     """Fitted preprocessing, the feature table and the 26-column design matrix."""
     features = _features(spark, data_dir)
     prep = fit_preprocessing(features, spec or make_spec())
-    return prep, features, prep.transform(features)
+    return prep, features, prep.design(features)
 
 
 def segment_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale, one-hot encode and project consumer features into the clustering matrix."""
-    prep, _, design = design_matrix(spark, data_dir)
-    return design.select(prep.key, *prep.design_columns)
+    _, _, design = design_matrix(spark, data_dir)
+    return design
 
 
 # ---------------------------------------------------------------- clustering jobs
