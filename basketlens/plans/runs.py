@@ -28,7 +28,7 @@ from basketlens.operators import clustering, segments
 from basketlens.operators.features import FEATURE_COLUMNS, PROFILE_FEATURES
 from basketlens.operators.pipeline import FittedSegmentation, fit_preprocessing, fit_segmentation, make_spec
 from basketlens.plans.features import feature_dataset
-from basketlens.session import work_path
+from basketlens.session import checkpoint, work_path
 from basketlens.sources.tables import load_from_parquet, save_to_parquet
 
 DEFAULT_EXPERIMENT = "customer_segmentation"
@@ -130,7 +130,7 @@ def run_training(
     spec = make_spec(overrides)
     store = store or default_store(spark)
     fit, design = fit_segmentation(features, spec)
-    design = design.checkpoint()
+    design = checkpoint(design)
     labelled = _labels(fit, design)
     inertia_value = clustering.inertia(labelled, fit.design_columns, "cluster").first()["inertia"]
     sil = clustering.silhouette_many(labelled, fit.design_columns, ["cluster"], fit.preprocessing.key)[0]["silhouette"]
@@ -208,7 +208,7 @@ def sweep(spark: SparkSession, features: DataFrame, ks=SWEEP_KS, experiment: str
     store = store or default_store(spark)
     base_spec = make_spec(overrides)
     prep = fit_preprocessing(features, base_spec)
-    design = prep.design(features).checkpoint()
+    design = checkpoint(prep.design(features))
     fits: list[tuple[str, FittedSegmentation]] = []
     labelled = design
     for i, k in enumerate(ks):
@@ -218,8 +218,8 @@ def sweep(spark: SparkSession, features: DataFrame, ks=SWEEP_KS, experiment: str
         labelled = clustering.assign(labelled, fit.centroids, fit.design_columns, f"__label{i}")
         if i % 3 == 2:
             # Keeps each generated projection small enough for whole-stage codegen.
-            labelled = labelled.checkpoint()
-    labelled = labelled.checkpoint()
+            labelled = checkpoint(labelled)
+    labelled = checkpoint(labelled)
     label_cols = [name for name, _ in fits]
     sils = clustering.silhouette_many(labelled, prep.design_columns, label_cols, prep.key)
     runs = []

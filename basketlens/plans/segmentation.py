@@ -11,9 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import clustering, preprocessing, segments
+from basketlens.session import checkpoint
+
+from basketlens.operators import clustering, preprocessing
 from basketlens.operators.features import NUMERIC_FEATURES, PROFILE_FEATURES
-from basketlens.operators.pipeline import DEFAULT_SPEC, fit_preprocessing, make_spec
+from basketlens.operators.pipeline import fit_preprocessing, make_spec
 from basketlens.plans.features import feature_dataset
 from basketlens.plans.lines import enriched_lines
 from basketlens.sources.tables import read_order_lines
@@ -145,48 +147,12 @@ def segment_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
     """Centroids (numbered by ascending coordinates) and sizes of k-means on the design matrix."""
     prep, _, design = design_matrix(spark, data_dir)
-    design = design.checkpoint()
+    design = checkpoint(design)
     centroids, sizes = clustering.fit_kmeans(design, prep.design_columns, k, seed, key=prep.key)
     rows = [(i, int(s), [float(x) for x in c]) for i, (c, s) in enumerate(zip(centroids, sizes))]
     return spark.createDataFrame(rows, "cluster INT, size BIGINT, centroid ARRAY<DOUBLE>")
 
 
-def _stand_in_labelled(spark: SparkSession, data_dir: str):
-    prep, features, design = design_matrix(spark, data_dir)
-    labels = features.select("consumer_id", segments.baskets_stand_in_label(F.col("total_baskets")).alias("cluster"))
-    return prep, design.join(labels, "consumer_id")
-
-
-def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearest of given centroids (the basket-count group means) for every design row."""
-    prep, labelled = _stand_in_labelled(spark, data_dir)
-    cols = prep.design_columns
-    means = {r["cluster"]: r for r in clustering.cluster_means(labelled, cols, "cluster").collect()}
-    centroids = [[float(means[g][c]) for c in cols] for g in sorted(means)]
-    names = sorted(means)
-    assigned = clustering.assign(labelled.drop("cluster"), centroids, cols, "__idx", "distance")
-    mapping = F.element_at(F.array(*[F.lit(int(g)) for g in names]), F.col("__idx") + 1)
-    return assigned.select("consumer_id", mapping.cast("int").alias("cluster"), "distance")
-
-
-def inertia(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Within-cluster sum of squares of the basket-count labelling."""
-    prep, labelled = _stand_in_labelled(spark, data_dir)
-    return clustering.inertia(labelled, prep.design_columns, "cluster")
-
-
-def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact mean silhouette of the basket-count labelling."""
-    prep, labelled = _stand_in_labelled(spark, data_dir)
-    return clustering.silhouette(labelled.checkpoint(), prep.design_columns, "cluster")
-
-
-def silhouette_estimate(spark: SparkSession, data_dir: str, sample_size: int = 4000) -> DataFrame:
-    """Sampled estimate of the mean silhouette of the basket-count labelling."""
-    prep, labelled = _stand_in_labelled(spark, data_dir)
-    return clustering.silhouette_estimate(labelled.checkpoint(), prep.design_columns, "cluster", sample_size=sample_size)
-
-
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of the 30 encoded feature columns."""
     features = _features(spark, data_dir)
@@ -219,36 +185,11 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, "column_a STRING, column_b STRING, corr DOUBLE")
 
 
-# ---------------------------------------------------------------- segment profiles
-
-
-def _stand_in_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = _features(spark, data_dir)
-    return features.withColumn("cluster", segments.baskets_stand_in_label(F.col("total_baskets")))
-
-
-def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_sizes(_stand_in_segments(spark, data_dir))
-
-
-def segment_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_means(_stand_in_segments(spark, data_dir), PROFILE_FEATURES)
-
-
-def segment_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_zscores(_stand_in_segments(spark, data_dir), PROFILE_FEATURES)
-
-
-def segment_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_histograms(_stand_in_segments(spark, data_dir), PROFILE_FEATURES)
-
-
-def segment_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_category_counts(_stand_in_segments(spark, data_dir), CATEGORICAL_FEATURES)
+# ---------------------------------------------------------------- labelled tables
 
 
-def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.feature_ranges(_stand_in_segments(spark, data_dir), PROFILE_FEATURES)
+def labelled_design(prep, design: DataFrame, labels: DataFrame, label_col: str = "cluster") -> DataFrame:
+    """Design rows joined to a (consumer_id, label) table."""
+    return design.join(labels.select(prep.key, label_col), prep.key)
 
 
-__all__ = ["DEFAULT_SPEC"]
