@@ -208,10 +208,42 @@ def features_from_partials(partials: DataFrame, reference_date: str = "2024-01-0
     )
 
 
+# Largest categorical domain handled by per-value weight columns; beyond it the
+# generic partial-aggregate path is used.
+MAX_DOMAIN = 64
+WEEKDAYS = [str(i) for i in range(7)]
+
+
+def learn_domain(df: DataFrame, col: str, limit: int = MAX_DOMAIN) -> list[str] | None:
+    """Sorted distinct non-null values of a low-cardinality column, or None above ``limit``.
+
+    One aggregate with map-side combining; at most ``limit + 1`` values reach the driver.
+    """
+    rows = df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("v")).distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return sorted(r["v"] for r in rows)
+
+
+def _favourite_from_weights(weights: list[Column], values: list[str]) -> Column:
+    """Value with the largest weight; ties to the first (smallest) value; null if none occurs.
+
+    A value that occurs with weight 0 still counts (weights of absent values are null).
+    """
+    if not values:
+        return F.lit(None).cast("string")
+    arr = F.array(*[F.coalesce(w, F.lit(-1).cast("long")) for w in weights])
+    top = F.array_max(arr)
+    pick = F.element_at(F.array(*[F.lit(x) for x in values]), F.array_position(arr, top).cast("int"))
+    return F.when(top >= 0, pick)
+
+
 def consumer_features(
     enriched: DataFrame,
     reference_date: str = "2024-01-01",
     returns_in_preferences: bool = True,
+    metals: list[str] | None = None,
+    store_types: list[str] | None = None,
 ) -> DataFrame:
     """One row per distinct non-null consumer_id with the thirteen features.
 
@@ -227,9 +259,127 @@ def consumer_features(
     * favourite_metal, prefer_theme: see ``returns_in_preferences``
 
     Features without a qualifying line are null; null quantities or values add 0.
+    Favourites break ties towards the smallest value in text order.
+
+    Plan: one ``groupBy(consumer_id)`` of sums, plus a two-level count of distinct
+    orders and paid products (reduced per (consumer, key) first, which spreads one
+    very active consumer over many tasks), joined on consumer_id - both sides are
+    already hash-partitioned by it, so the join adds no exchange.  Favourites come
+    from per-value weight sums over the small categorical domains (weekdays, metal
+    codes, store types), chosen afterwards in a projection.  Every aggregate buffer
+    is fixed-width, so the aggregation stays hash-based and code-generated.
+    When a domain is larger than ``MAX_DOMAIN`` the generic partial-aggregate path
+    is used instead.
     """
-    partials = consumer_partials(enriched, returns_in_preferences)
-    return features_from_partials(partials, reference_date)
+    if metals is None:
+        metals = learn_domain(enriched, "metal")
+    if store_types is None:
+        store_types = learn_domain(enriched, "store_type")
+    if metals is None or store_types is None:
+        partials = consumer_partials(enriched, returns_in_preferences)
+        return features_from_partials(partials, reference_date)
+
+    value = F.col("net_value_dkk")
+    base = enriched.where(F.col("consumer_id").isNotNull()).select(
+        "consumer_id",
+        "order_id",
+        "product_id",
+        "metal",
+        "theme",
+        "store_type",
+        sale_date("sellout_date").alias("d"),
+        F.col("quantity").alias("q"),
+        F.when(~F.isnan(value), value).alias("v"),
+    )
+    q, v, d = F.col("q"), F.col("v"), F.col("d")
+    v0 = F.coalesce(v, F.lit(0.0))
+    abs_q = F.coalesce(F.abs(q), F.lit(0)).cast("long")
+    paid = (q > 0) & (v > 0)
+    if returns_in_preferences:
+        pref_line, metal_line, units = (q != 0) & (v > 0), q != 0, abs_q
+    else:
+        pref_line, metal_line, units = paid, q > 0, q.cast("long")
+    weekday = F.weekday(d).cast("string")
+
+    day_w = [F.sum(F.when(weekday == x, abs_q)).alias(f"__d{i}") for i, x in enumerate(WEEKDAYS)]
+    metal_w = [F.sum(F.when(metal_line & (F.col("metal") == x), units)).alias(f"__m{i}") for i, x in enumerate(metals)]
+    store_w = [F.sum(F.when(F.col("store_type") == x, abs_q)).alias(f"__s{i}") for i, x in enumerate(store_types)]
+    sums = base.groupBy("consumer_id").agg(
+        F.max(d).alias("max_d"),
+        F.sum(F.when(q > 0, v0)).alias("total_spend_money"),
+        F.sum(F.when(q < 0, F.abs(v0))).alias("total_refund_money"),
+        F.sum(v0).alias("total_net_revenue"),
+        F.sum(F.when(paid, q.cast("long"))).alias("total_items_purchased"),
+        F.count_if(paid).alias("paid_lines"),
+        F.sum(F.when(q < 0, q.cast("long"))).alias("total_returned_items"),
+        F.sum(F.when(pref_line, F.when(F.col("theme").isNotNull(), units).otherwise(0))).alias("themed"),
+        F.sum(F.when(pref_line, F.when(F.col("theme").isNull(), units).otherwise(0))).alias("unthemed"),
+        *day_w,
+        *metal_w,
+        *store_w,
+    )
+    # Distinct orders (with / without a purchase) and distinct paid products: keys are
+    # first reduced per (consumer, key), then counted per consumer.
+    keys = base.select(
+        "consumer_id",
+        F.inline(
+            F.array(
+                F.struct(F.lit(KIND_ORDER).alias("kind"), F.col("order_id").alias("key"),
+                         F.when(q > 0, 1).otherwise(0).alias("has_purchase")),
+                F.struct(F.lit(KIND_PAID_PRODUCT).alias("kind"), F.when(paid, F.col("product_id")).alias("key"),
+                         F.lit(0).alias("has_purchase")),
+            )
+        ),
+    ).where(F.col("key").isNotNull())
+    distinct = (
+        keys.groupBy("consumer_id", "kind", "key")
+        .agg(F.max("has_purchase").alias("has_purchase"))
+        .groupBy("consumer_id")
+        .agg(
+            F.count_if(F.col("kind") == KIND_ORDER).alias("total_baskets"),
+            F.count_if((F.col("kind") == KIND_ORDER) & (F.col("has_purchase") > 0)).alias("purchase_orders"),
+            F.count_if(F.col("kind") == KIND_PAID_PRODUCT).alias("paid_products"),
+        )
+    )
+    agg = sums.join(distinct, "consumer_id", "left").withColumns(
+        {
+            "total_baskets": F.coalesce(F.col("total_baskets"), F.lit(0).cast("long")),
+            "purchase_orders": F.coalesce(F.col("purchase_orders"), F.lit(0).cast("long")),
+            "paid_products": F.coalesce(F.col("paid_products"), F.lit(0).cast("long")),
+        }
+    )
+    return agg.select(
+        "consumer_id",
+        F.datediff(F.lit(reference_date).cast("date"), F.col("max_d")).alias("recency"),
+        "total_baskets",
+        "total_spend_money",
+        "total_refund_money",
+        "total_net_revenue",
+        F.try_divide(F.col("total_spend_money"), F.col("purchase_orders").cast("double")).alias(
+            "average_basket_spend"
+        ),
+        "total_items_purchased",
+        F.when(F.col("paid_lines") > 0, F.col("paid_products")).alias("total_distinct_items_purchased"),
+        "total_returned_items",
+        _favourite_from_weights([F.col(f"__d{i}") for i in range(7)], WEEKDAYS).cast("int").alias(
+            "favourite_day_of_week"
+        ),
+        _favourite_from_weights([F.col(f"__m{i}") for i in range(len(metals))], metals).alias("favourite_metal"),
+        _favourite_from_weights([F.col(f"__s{i}") for i in range(len(store_types))], store_types).alias(
+            "favourite_store_type"
+        ),
+        F.when(F.col("themed").isNull(), F.lit(None).cast("int"))
+        .when(F.col("themed") > F.col("unthemed"), F.lit(1))
+        .otherwise(F.lit(0))
+        .alias("prefer_theme"),
+    )
+
+
+def consumer_features_from_partials(
+    enriched: DataFrame, reference_date: str = "2024-01-01", returns_in_preferences: bool = True
+) -> DataFrame:
+    """The same features through the mergeable partial table (used for incremental upkeep)."""
+    return features_from_partials(consumer_partials(enriched, returns_in_preferences), reference_date)
 
 
 def clean_feature_table(features: DataFrame) -> DataFrame:

@@ -48,3 +48,25 @@ def test_clean_keeps_complete_consumers(enriched):
     assert sorted(rows) == ["c1", "c2", "c4", "c6"]
     assert rows["c2"]["total_refund_money"] == 0.0
     assert rows["c2"]["total_returned_items"] == 0
+
+
+def test_partial_path_matches(enriched):
+    from basketlens.operators.features import consumer_features_from_partials
+
+    for signed in (True, False):
+        fast = _rows(consumer_features(enriched, "2024-01-01", returns_in_preferences=signed))
+        generic = _rows(consumer_features_from_partials(enriched, "2024-01-01", returns_in_preferences=signed))
+        assert fast == generic
+
+
+def test_large_domain_falls_back(enriched):
+    from basketlens.operators import features as ops
+
+    got = _rows(ops.consumer_features(enriched, "2024-01-01", metals=None, store_types=None))
+    assert got == EDGE_FEATURES
+    original = ops.MAX_DOMAIN
+    ops.MAX_DOMAIN = 1
+    try:
+        assert ops.learn_domain(enriched, "metal", limit=1) is None
+    finally:
+        ops.MAX_DOMAIN = original
