@@ -50,6 +50,7 @@ PROFILE_FEATURES = NUMERIC_FEATURES + ["favourite_day_of_week", "prefer_theme"]
 
 # Filled with 0 and required non-null when building the training table.
 FILL_ZERO_COLUMNS = FEATURE_COLUMNS[2:11]
+LONG_FEATURES = {"total_baskets", "total_items_purchased", "total_distinct_items_purchased", "total_returned_items"}
 REQUIRED_COLUMNS = ["recency", "favourite_metal", "favourite_store_type", "prefer_theme"]
 
 PARTIAL_MEASURES = [
@@ -210,7 +211,7 @@ def features_from_partials(partials: DataFrame, reference_date: str = "2024-01-0
 
 # Largest categorical domain handled by per-value weight columns; beyond it the
 # generic partial-aggregate path is used.
-MAX_DOMAIN = 64
+MAX_DOMAIN = 100
 WEEKDAYS = [str(i) for i in range(7)]
 
 
@@ -225,17 +226,28 @@ def learn_domain(df: DataFrame, col: str, limit: int = MAX_DOMAIN) -> list[str]
     return sorted(r["v"] for r in rows)
 
 
-def _favourite_from_weights(weights: list[Column], values: list[str]) -> Column:
-    """Value with the largest weight; ties to the first (smallest) value; null if none occurs.
+def _encoded_best(weights: list[Column]) -> Column:
+    """Largest weight and, among equal weights, the first value, packed in one long.
 
-    A value that occurs with weight 0 still counts (weights of absent values are null).
+    Each present value i is encoded as ``w * 128 + (127 - i)``; absent values
+    (null weight) as -1.  ``greatest`` then picks the heaviest, ties to the smallest i.
     """
+    if not weights:
+        return F.lit(-1).cast("long")
+    size = 128
+    encoded = [
+        F.when(w.isNull(), F.lit(-1).cast("long")).otherwise(w * size + (size - 1 - i))
+        for i, w in enumerate(weights)
+    ]
+    return F.greatest(*encoded) if len(encoded) > 1 else encoded[0]
+
+
+def _decode_best(best: Column, values: list[str]) -> Column:
+    """The value picked by ``_encoded_best`` (null when no value occurs)."""
     if not values:
         return F.lit(None).cast("string")
-    arr = F.array(*[F.coalesce(w, F.lit(-1).cast("long")) for w in weights])
-    top = F.array_max(arr)
-    pick = F.element_at(F.array(*[F.lit(x) for x in values]), F.array_position(arr, top).cast("int"))
-    return F.when(top >= 0, pick)
+    index = F.lit(127) - F.pmod(best, F.lit(128))
+    return F.when(best >= 0, F.element_at(F.array(*[F.lit(x) for x in values]), (index + 1).cast("int")))
 
 
 def consumer_features(
@@ -244,6 +256,7 @@ def consumer_features(
     returns_in_preferences: bool = True,
     metals: list[str] | None = None,
     store_types: list[str] | None = None,
+    clean: bool = False,
 ) -> DataFrame:
     """One row per distinct non-null consumer_id with the thirteen features.
 
@@ -259,7 +272,8 @@ def consumer_features(
     * favourite_metal, prefer_theme: see ``returns_in_preferences``
 
     Features without a qualifying line are null; null quantities or values add 0.
-    Favourites break ties towards the smallest value in text order.
+    Favourites break ties towards the smallest value in text order.  With ``clean``
+    the result is the training table of ``clean_feature_table``.
 
     Plan: one ``groupBy(consumer_id)`` of sums, plus a two-level count of distinct
     orders and paid products (reduced per (consumer, key) first, which spreads one
@@ -277,7 +291,8 @@ def consumer_features(
         store_types = learn_domain(enriched, "store_type")
     if metals is None or store_types is None:
         partials = consumer_partials(enriched, returns_in_preferences)
-        return features_from_partials(partials, reference_date)
+        features = features_from_partials(partials, reference_date)
+        return clean_feature_table(features) if clean else features
 
     value = F.col("net_value_dkk")
     base = enriched.where(F.col("consumer_id").isNotNull()).select(
@@ -348,26 +363,47 @@ def consumer_features(
             "paid_products": F.coalesce(F.col("paid_products"), F.lit(0).cast("long")),
         }
     )
-    return agg.select(
+    best = agg.select(
+        "*",
+        _encoded_best([F.col(f"__d{i}") for i in range(7)]).alias("__best_d"),
+        _encoded_best([F.col(f"__m{i}") for i in range(len(metals))]).alias("__best_m"),
+        _encoded_best([F.col(f"__s{i}") for i in range(len(store_types))]).alias("__best_s"),
+    )
+    if clean:
+        # The training table's conditions, stated on the aggregate's own columns so the
+        # optimizer has nothing complex to push through.
+        best = best.where(
+            F.col("max_d").isNotNull()
+            & (F.col("__best_m") >= 0)
+            & (F.col("__best_s") >= 0)
+            & F.col("themed").isNotNull()
+        )
+
+    def filled(c: Column, name: str) -> Column:
+        zero = F.lit(0).cast("long") if name in LONG_FEATURES else F.lit(0.0)
+        return (F.coalesce(c, zero) if clean else c).alias(name)
+
+    return best.select(
         "consumer_id",
         F.datediff(F.lit(reference_date).cast("date"), F.col("max_d")).alias("recency"),
-        "total_baskets",
-        "total_spend_money",
-        "total_refund_money",
-        "total_net_revenue",
-        F.try_divide(F.col("total_spend_money"), F.col("purchase_orders").cast("double")).alias(
-            "average_basket_spend"
-        ),
-        "total_items_purchased",
-        F.when(F.col("paid_lines") > 0, F.col("paid_products")).alias("total_distinct_items_purchased"),
-        "total_returned_items",
-        _favourite_from_weights([F.col(f"__d{i}") for i in range(7)], WEEKDAYS).cast("int").alias(
-            "favourite_day_of_week"
-        ),
-        _favourite_from_weights([F.col(f"__m{i}") for i in range(len(metals))], metals).alias("favourite_metal"),
-        _favourite_from_weights([F.col(f"__s{i}") for i in range(len(store_types))], store_types).alias(
-            "favourite_store_type"
+        filled(F.col("total_baskets"), "total_baskets"),
+        filled(F.col("total_spend_money"), "total_spend_money"),
+        filled(F.col("total_refund_money"), "total_refund_money"),
+        filled(F.col("total_net_revenue"), "total_net_revenue"),
+        filled(
+            F.try_divide(F.col("total_spend_money"), F.col("purchase_orders").cast("double")),
+            "average_basket_spend",
         ),
+        filled(F.col("total_items_purchased"), "total_items_purchased"),
+        filled(F.when(F.col("paid_lines") > 0, F.col("paid_products")), "total_distinct_items_purchased"),
+        filled(F.col("total_returned_items"), "total_returned_items"),
+        (
+            F.coalesce(_decode_best(F.col("__best_d"), WEEKDAYS).cast("int"), F.lit(0))
+            if clean
+            else _decode_best(F.col("__best_d"), WEEKDAYS).cast("int")
+        ).alias("favourite_day_of_week"),
+        _decode_best(F.col("__best_m"), metals).alias("favourite_metal"),
+        _decode_best(F.col("__best_s"), store_types).alias("favourite_store_type"),
         F.when(F.col("themed").isNull(), F.lit(None).cast("int"))
         .when(F.col("themed") > F.col("unthemed"), F.lit(1))
         .otherwise(F.lit(0))

@@ -38,7 +38,10 @@ def consumer_features_signed_preferences(
 
 def feature_table(spark: SparkSession, data_dir: str, reference_date: str = REFERENCE_DATE) -> DataFrame:
     """The cleaned training table, not yet written."""
-    return ops.clean_feature_table(consumer_features(spark, data_dir, reference_date))
+    return ops.consumer_features(
+        enriched_lines(spark, data_dir), reference_date, returns_in_preferences=True, clean=True,
+        **_domains(spark, data_dir),
+    )
 
 
 def feature_dataset(

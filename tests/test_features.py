@@ -70,3 +70,10 @@ def test_large_domain_falls_back(enriched):
         assert ops.learn_domain(enriched, "metal", limit=1) is None
     finally:
         ops.MAX_DOMAIN = original
+
+
+def test_clean_inside_the_aggregate_matches(enriched):
+    fused = consumer_features(enriched, "2024-01-01", clean=True)
+    separate = clean_feature_table(consumer_features(enriched, "2024-01-01"))
+    assert fused.dtypes == separate.dtypes
+    assert sorted(fused.collect()) == sorted(separate.collect())
