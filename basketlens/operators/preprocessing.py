@@ -172,9 +172,9 @@ def fit_one_hot(
 # ---------------------------------------------------------------- PCA
 
 
-def covariance_matrix(df: DataFrame, cols: list[str]) -> np.ndarray:
-    """Population covariance matrix of ``cols`` from one distributed aggregate."""
-    aggs = []
+def covariance_matrix(df: DataFrame, cols: list[str], with_means: bool = False):
+    """Population covariance matrix of ``cols`` (and optionally their means) from one aggregate."""
+    aggs = [F.avg(F.col(c).cast("double")).alias(f"{c}__avg") for c in cols]
     for i, a in enumerate(cols):
         for b in cols[i:]:
             aggs.append(F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}"))
@@ -185,6 +185,8 @@ def covariance_matrix(df: DataFrame, cols: list[str]) -> np.ndarray:
         for j in range(i, d):
             val = row[f"{a}__{cols[j]}"] or 0.0
             cov[i, j] = cov[j, i] = val
+    if with_means:
+        return cov, np.array([row[f"{c}__avg"] or 0.0 for c in cols])
     return cov
 
 
@@ -210,8 +212,9 @@ def fit_pca(df: DataFrame, cols: list[str], n_components: int | None, name: str
             output_prefix: str = "pca") -> FittedStep:
     """Replace ``cols`` by their scores on the leading principal components.
 
-    Scores are dot products of the (already centred, scaled) values with the unit
-    eigenvectors; the component columns come first, then the remaining columns.
+    Scores are dot products of the centred values with the unit eigenvectors (after
+    standard scaling the centring is a no-op); the component columns come first,
+    then the remaining columns.
     """
     unknown = [c for c in cols if c not in df.columns]
     if unknown:
@@ -219,11 +222,14 @@ def fit_pca(df: DataFrame, cols: list[str], n_components: int | None, name: str
     k = len(cols) if n_components is None else int(n_components)
     if not 1 <= k <= len(cols):
         raise ValueError(f"pca: n_components must be between 1 and {len(cols)}")
-    cov = covariance_matrix(df, cols)
+    cov, means = covariance_matrix(df, cols, with_means=True)
     eigenvalues, vectors = principal_components(cov)
     exprs = []
     for i in range(k):
-        terms = " + ".join(f"{sql_double(vectors[i, j])} * CAST({q(c)} AS DOUBLE)" for j, c in enumerate(cols))
+        terms = " + ".join(
+            f"{sql_double(vectors[i, j])} * (CAST({q(c)} AS DOUBLE) - {sql_double(means[j])})"
+            for j, c in enumerate(cols)
+        )
         exprs.append(f"{terms} AS {q(f'{output_prefix}{i}')}")
     rest = [c for c in df.columns if c not in cols]
     total = float(eigenvalues.sum())
@@ -235,6 +241,7 @@ def fit_pca(df: DataFrame, cols: list[str], n_components: int | None, name: str
             "features": list(cols),
             "eigenvalues": eigenvalues.tolist(),
             "components": vectors[:k].tolist(),
+            "means": means.tolist(),
             "explained_variance_ratio": (eigenvalues / total).tolist() if total > 0 else [0.0] * len(cols),
         },
     )
