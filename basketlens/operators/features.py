@@ -329,6 +329,8 @@ def consumer_features(
         F.sum(F.when(q < 0, q.cast("long"))).alias("total_returned_items"),
         F.sum(F.when(pref_line, F.when(F.col("theme").isNotNull(), units).otherwise(0))).alias("themed"),
         F.sum(F.when(pref_line, F.when(F.col("theme").isNull(), units).otherwise(0))).alias("unthemed"),
+        F.count_if(metal_line & F.col("metal").isin(metals)).alias("__metal_lines"),
+        F.count_if(F.col("store_type").isin(store_types)).alias("__store_lines"),
         *day_w,
         *metal_w,
         *store_w,
@@ -363,21 +365,22 @@ def consumer_features(
             "paid_products": F.coalesce(F.col("paid_products"), F.lit(0).cast("long")),
         }
     )
+    if clean:
+        # The training table's conditions, stated on plain aggregate outputs (a dated
+        # line, a line with a known metal and store type, a preference line) so the
+        # optimizer's constraint inference never meets the favourite expressions.
+        agg = agg.where(
+            F.col("max_d").isNotNull()
+            & (F.col("__metal_lines") > 0)
+            & (F.col("__store_lines") > 0)
+            & F.col("themed").isNotNull()
+        )
     best = agg.select(
         "*",
         _encoded_best([F.col(f"__d{i}") for i in range(7)]).alias("__best_d"),
         _encoded_best([F.col(f"__m{i}") for i in range(len(metals))]).alias("__best_m"),
         _encoded_best([F.col(f"__s{i}") for i in range(len(store_types))]).alias("__best_s"),
     )
-    if clean:
-        # The training table's conditions, stated on the aggregate's own columns so the
-        # optimizer has nothing complex to push through.
-        best = best.where(
-            F.col("max_d").isNotNull()
-            & (F.col("__best_m") >= 0)
-            & (F.col("__best_s") >= 0)
-            & F.col("themed").isNotNull()
-        )
 
     def filled(c: Column, name: str) -> Column:
         zero = F.lit(0).cast("long") if name in LONG_FEATURES else F.lit(0.0)
