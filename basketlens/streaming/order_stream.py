@@ -184,7 +184,7 @@ class OrderStream:
         features.write.mode("overwrite").parquet(posixpath.join(self.features_dir, f"version={batch_id}"))
 
     # driving the stream
-    def run(self, landing_dir: str, max_files_per_trigger: int = 8, feed_schema=None) -> None:
+    def run(self, landing_dir: str, max_files_per_trigger: int = 64, feed_schema=None) -> None:
         """Process everything available in the landing folder, then stop (restartable)."""
         schema = feed_schema or self.spark.read.parquet(landing_dir).schema
         stream = (
