@@ -211,14 +211,17 @@ def sweep(spark: SparkSession, features: DataFrame, ks=SWEEP_KS, experiment: str
     design = checkpoint(prep.design(features))
     fits: list[tuple[str, FittedSegmentation]] = []
     labelled = design
+    pending = 0
     for i, k in enumerate(ks):
         spec = make_spec({**(overrides or {}), "n_clusters": int(k)})
         fit, _ = fit_segmentation(features, spec, design=design, preprocessing=prep)
         fits.append((f"__label{i}", fit))
         labelled = clustering.assign(labelled, fit.centroids, fit.design_columns, f"__label{i}")
-        if i % 3 == 2:
+        pending += int(k)
+        if pending >= 10:
             # Keeps each generated projection small enough for whole-stage codegen.
             labelled = checkpoint(labelled)
+            pending = 0
     labelled = checkpoint(labelled)
     label_cols = [name for name, _ in fits]
     sils = clustering.silhouette_many(labelled, prep.design_columns, label_cols, prep.key)
