@@ -46,23 +46,33 @@ def _data_lines(feed: DataFrame, kind: str) -> DataFrame:
 
 
 def _parsed(lines: DataFrame, fields: list[tuple[str, str]], checks) -> DataFrame:
-    raw = split_fields(F.col("raw_line"))
-    with_fields = lines.withColumn("__f", raw)
+    # The split and the parsed record are produced by ``inline`` generators: Catalyst
+    # neither collapses projections nor pushes filters through a generator, so each
+    # line is split and checked exactly once however the result is filtered later.
+    split = lines.select(
+        "file_name", "line_no", "received_at", "raw_line",
+        F.inline(F.array(F.struct(split_fields(F.col("raw_line")).alias("__f")))),
+    )
     values = {name: field_value(F.get(F.col("__f"), i + 1)) for i, (name, _) in enumerate(fields)}
     ok = F.size("__f") == len(fields) + 1
     for check in checks:
         ok = ok & check(values)
-    return with_fields.select(
-        "file_name",
-        "line_no",
-        "received_at",
-        "raw_line",
+    record = F.struct(
         F.coalesce(ok, F.lit(False)).alias("well_formed"),
         *[
-            F.when(ok, values[name] if dtype == "string" else values[name].try_cast(dtype)).alias(name)
+            (values[name] if dtype == "string" else values[name].try_cast(dtype)).alias(name)
             for name, dtype in fields
         ],
     )
+    parsed = split.select("file_name", "line_no", "received_at", "raw_line", F.inline(F.array(record)))
+    return parsed.select(
+        "file_name",
+        "line_no",
+        "received_at",
+        "raw_line",
+        "well_formed",
+        *[F.when(F.col("well_formed"), F.col(name)).alias(name) for name, _ in fields],
+    )
 
 
 def _order_checks():
