@@ -32,7 +32,8 @@ def _norm_value(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        if v == 0:
+        if abs(v) < 1e-6:
+            # Sums of money that cancel out differ only by summation order.
             return 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, int):
