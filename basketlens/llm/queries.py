@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import simhash
+from basketlens.llm import fertility, minhash, simhash
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +18,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and group of near duplicates of each document."""
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, tokenizer measures and verdict of each document.
+
+    The environment variable TOKENIZER_DIR names the folder with the tokenizers' files.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = fertility.quality_verdicts(_documents(spark, data_dir), model)
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return rows.select(*first, "n_tokens", "chars_per_token", "byte_share", "token_evenness")
+
+
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MinHash fingerprint of each document and of its edited copy."""
+    return minhash.fingerprints_and_edits(_documents(spark, data_dir))
