@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import fertility, minhash, simhash
+from basketlens.llm import fertility, language, minhash, simhash
+from basketlens.llm.words import crc_remainder
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +35,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """MinHash fingerprint of each document and of its edited copy."""
     return minhash.fingerprints_and_edits(_documents(spark, data_dir))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document; a quarter of them, by crc32 of doc_id, is held out from learning."""
+    docs = _documents(spark, data_dir)
+    held_out = crc_remainder("doc_id", 4) == 2
+    found = language.identify(docs, language.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
