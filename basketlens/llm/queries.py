@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import fertility, language, minhash, simhash
+from basketlens.llm import fertility, language, minhash, mixing, simhash, toxicity
 from basketlens.llm.words import crc_remainder
 
 
@@ -43,3 +43,25 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = crc_remainder("doc_id", 4) == 2
     found = language.identify(docs, language.train(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def toxicity_machine(spark: SparkSession, data_dir: str) -> toxicity.Machine:
+    """Machine trained on the labelled documents, but for a fifth of them that is held out."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(crc_remainder("doc_id", 5) != 0)
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = _documents(spark, data_dir).select("doc_id", "text")
+    return toxicity.train(texts.join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document."""
+    found = toxicity.score(_documents(spark, data_dir), toxicity_machine(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return found.select("doc_id", (crc_remainder("doc_id", 5) == 0).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix with source weights 1, 2, 3 in turn takes of each document."""
+    docs = _documents(spark, data_dir).select("doc_id", "source", mixing.n_words("text").alias("words"))
+    mixed = mixing.copies(docs, "words", "source", "doc_id")
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
