@@ -61,8 +61,9 @@ def tilts(counts: DataFrame, goals: DataFrame, most: int = MOST_COPIES) -> DataF
     sizes = counts.groupBy(F.col("source").alias("of")).agg(F.min("size").alias("least"), F.sum(F.col("size") * F.col("n")).alias("all"))
     start = goals.select("source", "target").join(sizes, F.col("source").eqNullSafe(F.col("of")))
     open_ = F.col("target") < most * F.col("all") * (1 - TOLERANCE)
-    high = F.log(F.lit(float(most))) / F.col("least")
-    low = F.least(F.lit(0.0), F.log(F.col("target") / F.col("all")) / F.col("least"))
+    # a little room, since the root lies on a bound where all documents have one size
+    high = 1.01 * F.log(F.lit(float(most))) / F.col("least")
+    low = 1.01 * F.least(F.lit(0.0), F.log(F.col("target") / F.col("all")) / F.col("least"))
     now = checkpoint(start.select("of", "target", low.alias("low"), high.alias("high"), F.when(open_, F.lit(0.0)).alias("tilt"), (~open_).alias("done")))
     rate = F.least(F.lit(float(most)), F.exp(F.col("tilt") * F.col("size")))
     taken = F.col("size") * F.col("n") * rate
@@ -77,7 +78,7 @@ def tilts(counts: DataFrame, goals: DataFrame, most: int = MOST_COPIES) -> DataF
         low, high = F.when(above, F.col("low")).otherwise(F.col("tilt")), F.when(above, F.col("tilt")).otherwise(F.col("high"))
         newton = F.col("tilt") - F.log(F.col("sum") / F.col("target")) * F.col("sum") / F.nullif(F.col("slope"), F.lit(0.0))
         done = F.col("done") | (F.abs(F.col("sum") - F.col("target")) <= TOLERANCE * F.col("target")) | (F.abs(high - low) <= 1e-15)
-        within = F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
+        within = F.when(newton.between(low, high), newton).otherwise((low + high) / 2)
         tilt = F.when(done, F.col("tilt")).otherwise(within)
         now = checkpoint(step.select("of", "target", F.when(F.col("done"), F.col("low")).otherwise(low).alias("low"), F.when(F.col("done"), F.col("high")).otherwise(high).alias("high"), tilt.alias("tilt"), done.alias("done")))
     raise RuntimeError(f"the rates didn't settle in {MOST_STEPS} steps")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import fertility, language, minhash, mixing, simhash, toxicity
+from basketlens.llm import fertility, language, minhash, mixing, packing, simhash, toxicity
 from basketlens.llm.words import crc_remainder
 
 
@@ -65,3 +65,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select("doc_id", "source", mixing.n_words("text").alias("words"))
     mixed = mixing.copies(docs, "words", "source", "doc_id")
     return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    return packing.pack(_documents(spark, data_dir), with_text=False).drop("text")
