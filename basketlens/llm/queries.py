@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import fertility, language, minhash, mixing, packing, simhash, toxicity
+from basketlens.llm import fertility, language, minhash, mixing, packing, repeats, simhash, toxicity
 from basketlens.llm.words import crc_remainder
 
 
@@ -70,3 +70,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return packing.pack(_documents(spark, data_dir), with_text=False).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more that repeat in the corpus."""
+    found = repeats.remove_repeats(_documents(spark, data_dir))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select("row.doc_id", "n_bytes", removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
