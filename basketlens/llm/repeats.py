@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.words import utf8
@@ -184,3 +184,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) ->
     rows = docs.select(F.struct("*").alias("row"), utf8(text).alias("_text"), F.xxhash64(utf8(text)).alias("_own"))
     rows = rows.join(found, F.col("_own") == F.col("_key"), "left")
     return rows.select("row", F.octet_length("_text").cast("long").alias("n_bytes"), left("_text", "spans").alias("left")).select("row", "n_bytes", "left.kept", "left.n_spans")
+
+
+def readable(data: str) -> Column:
+    """Text of UTF-8 bytes; parts of characters that were cut in half are left out."""
+
+    @F.pandas_udf("string")
+    def decoded(column: pd.Series) -> pd.Series:
+        return column.map(lambda x: bytes(x).decode("utf-8", "ignore"))
+
+    return decoded(data)
