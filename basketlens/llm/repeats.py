@@ -32,7 +32,7 @@ WINDOW = 400
 TRIGGER_BYTES, TRIGGER_BITS = 8, 6
 BLOCK = 128
 #: Bytes of text that are hashed at once.
-CHUNK = 1 << 22
+CHUNK = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTES = np.random.default_rng(400).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -114,10 +114,29 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _cut(window: int):
+    """Blocks of texts: a row for each different context of a chunk, and one for each range that repeats within it.
+
+    Long runs of one word have a block every few bytes; their starts come as one range, which has a core of
+    its own and counts twice, so that it passes for repeated.
+    """
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _chunks(batches):
             number, first, last, core, context = blocks(list(part["text"]), window)
-            yield pd.DataFrame({"core": core.view(np.int64), "context": context.view(np.int64), "key": part["key"].to_numpy()[number], "first": first.astype(np.int32), "last": last.astype(np.int32)})
+            keys = part["key"].to_numpy()
+            order = np.lexsort((core, context))
+            new = np.r_[True, (context[order[1:]] != context[order[:-1]]) | (core[order[1:]] != core[order[:-1]])][: len(order)]
+            times = np.diff(np.r_[np.flatnonzero(new), len(order)])
+            one, often = order[new], np.sort(order[np.repeat(times > 1, times)])
+            often = often[np.lexsort((first[often], number[often]))]
+            starts = np.r_[True, (number[often[1:]] != number[often[:-1]]) | (first[often[1:]] > last[often[:-1]] + 1)][: len(often)]
+            begins = often[starts]
+            ends = often[np.r_[np.flatnonzero(starts)[1:], len(often)] - 1] if len(often) else often
+            rows = {"core": core.view(np.int64)[one], "context": context.view(np.int64)[one], "n": np.minimum(times, 2), "key": keys[number[one]], "first": first[one], "last": last[one]}
+            yield pd.DataFrame(rows)
+            if len(often):
+                own = (keys[number[begins]] ^ (first[begins] + 1) * 0x5851F42D4C957F2D).astype(np.int64)
+                yield pd.DataFrame({"core": own, "context": own, "n": 2, "key": keys[number[begins]], "first": first[begins], "last": last[ends]})
 
     return run
 
@@ -138,12 +157,12 @@ def _single_windows(window: int):
 def repeated_windows(docs: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
     """Starts of all repeated windows: ``key`` (hash of the text) and ``spans``, a list of ``first`` and ``last`` start."""
     texts = docs.select(F.xxhash64(utf8(text)).alias("key"), utf8(text).alias("text")).where(F.octet_length("text") >= window)
-    rows = texts.mapInPandas(_cut(window), "core long, context long, key long, first int, last int")
-    again = rows.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    rows = texts.mapInPandas(_cut(window), "core long, context long, n int, key long, first int, last int")
+    again = rows.groupBy("core").agg(F.sum("n").alias("times")).where("times > 1").select("core")
     rows = checkpoint(rows.join(again, "core"))
-    contexts = rows.groupBy("core", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
+    contexts = rows.groupBy("core", "context").agg(F.sum("n").alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
     contexts = checkpoint(contexts)
-    whole = rows.join(contexts.where("n > 1").select("core", "context"), ["core", "context"]).select("key", "first", "last")
+    whole = rows.drop("n").join(contexts.where("n > 1").select("core", "context"), ["core", "context"]).select("key", "first", "last")
     # passages' ends: contexts that share a core with other contexts
     mixed = contexts.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1").select("core")
     ends = contexts.join(mixed, "core").select("one.*", (F.col("n") > 1).alias("known"))
