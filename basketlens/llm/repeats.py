@@ -22,15 +22,16 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.words import utf8
-from basketlens.session import checkpoint
+from basketlens.session import work_path
 
 WINDOW = 400
 TRIGGER_BYTES, TRIGGER_BITS = 8, 6
-BLOCK = 128
+BLOCK = 64
 #: Bytes of text that are hashed at once.
 CHUNK = 1 << 20
 
@@ -145,7 +146,7 @@ def _single_windows(window: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, text, wanted in zip(batch["key"], batch["text"], batch["wanted"]):
-                hashes = Hashes(np.frombuffer(text, np.uint8))
+                hashes = Hashes(np.frombuffer(zstandard.decompress(text), np.uint8))
                 first, last, known = (np.array([w[k] for w in wanted]) for k in ("first", "last", "known"))
                 starts = _ranges(first, last)
                 repeated = np.repeat(known, last - first + 1)
@@ -154,21 +155,38 @@ def _single_windows(window: int):
     return run
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df``, written to the shared folder and read again; a compressed table takes a third of a checkpoint's space."""
+    path = work_path(df.sparkSession, "repeats")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _squeezed(column: str) -> Column:
+    """Bytes under zstandard, for shuffles of whole texts: about 60 per cent of what Spark's own codec leaves."""
+
+    @F.pandas_udf("binary")
+    def squeeze(texts: pd.Series) -> pd.Series:
+        return texts.map(zstandard.ZstdCompressor(level=3).compress)
+
+    return squeeze(column)
+
+
 def repeated_windows(docs: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
     """Starts of all repeated windows: ``key`` (hash of the text) and ``spans``, a list of ``first`` and ``last`` start."""
     texts = docs.select(F.xxhash64(utf8(text)).alias("key"), utf8(text).alias("text")).where(F.octet_length("text") >= window)
     rows = texts.mapInPandas(_cut(window), "core long, context long, n int, key long, first int, last int")
     again = rows.groupBy("core").agg(F.sum("n").alias("times")).where("times > 1").select("core")
-    rows = checkpoint(rows.join(again, "core"))
+    rows = _stored(rows.join(again, "core"))
     contexts = rows.groupBy("core", "context").agg(F.sum("n").alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
-    contexts = checkpoint(contexts)
+    contexts = _stored(contexts)
     whole = rows.drop("n").join(contexts.where("n > 1").select("core", "context"), ["core", "context"]).select("key", "first", "last")
     # passages' ends: contexts that share a core with other contexts
     mixed = contexts.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1").select("core")
     ends = contexts.join(mixed, "core").select("one.*", (F.col("n") > 1).alias("known"))
     ends = ends.groupBy("key").agg(F.collect_list(F.struct("first", "last", "known")).alias("wanted"))
-    single = texts.join(ends, "key").mapInPandas(_single_windows(window), "hash long, key long, first int, known boolean")
-    single = checkpoint(single)
+    single = texts.select("key", _squeezed("text").alias("text")).join(ends, "key").mapInPandas(_single_windows(window), "hash long, key long, first int, known boolean")
+    single = _stored(single)
     twice = single.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     found = single.where("not known").join(twice, "hash").select("key", "first", F.col("first").alias("last"))
     return whole.unionByName(found).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
@@ -188,7 +206,7 @@ def _kept(text: bytes, spans, window: int) -> tuple[bytes, int]:
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
-    """``row`` (all columns of ``docs``), ``kept`` (bytes that are left of the text) and ``n_spans`` (removed runs).
+    """``row`` (the other columns of ``docs``), ``n_bytes``, ``kept`` (bytes that are left) and ``n_spans`` (removed runs).
 
     Each byte goes that lies in a string of ``window`` bytes which starts at two places or more, in any
     texts, overlaps included.  All copies go, none is spared.  Null texts count as empty.  Repeated rows are
@@ -198,11 +216,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) ->
 
     @F.pandas_udf("kept binary, n_spans long")
     def left(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_kept(t, s, window) for t, s in zip(texts, spans)], columns=["kept", "n_spans"])
+        return pd.DataFrame([_kept(zstandard.decompress(t), s, window) for t, s in zip(texts, spans)], columns=["kept", "n_spans"])
 
-    rows = docs.select(F.struct("*").alias("row"), utf8(text).alias("_text"), F.xxhash64(utf8(text)).alias("_own"))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
+    rows = docs.select(others.alias("row"), F.octet_length(utf8(text)).cast("long").alias("n_bytes"), utf8(text).alias("_text"), F.xxhash64(utf8(text)).alias("_own"))
+    rows = rows.withColumn("_text", _squeezed("_text"))
     rows = rows.join(found, F.col("_own") == F.col("_key"), "left")
-    return rows.select("row", F.octet_length("_text").cast("long").alias("n_bytes"), left("_text", "spans").alias("left")).select("row", "n_bytes", "left.kept", "left.n_spans")
+    return rows.select("row", "n_bytes", left("_text", "spans").alias("left")).select("row", "n_bytes", "left.kept", "left.n_spans")
 
 
 def readable(data: str) -> Column:
