@@ -25,11 +25,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur at several places; characters cut in half go too."""
+    """Cut passages of 400 bytes or more that occur at several places; characters cut in half go too, and null texts become empty."""
     found = repeats.remove_repeats(docs)
-    text = F.when(F.col("n_spans") == 0, F.col("row.text")).otherwise(repeats.readable("kept"))
-    changed = {"text": text, "n_chars": F.when(F.col("n_spans") == 0, F.col("row.n_chars")).otherwise(F.length(text).cast("long"))}
-    return found.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    text = repeats.readable("kept")
+    length = F.when(F.col("n_spans") == 0, F.col("row.n_chars")).otherwise(F.length("_text").cast("long"))
+    found = found.withColumn("_text", text)
+    changed = {"text": F.col("_text"), "n_chars": length}
+    return found.select(*[(changed[c] if c in changed else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
