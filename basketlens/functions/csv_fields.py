@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # One CSV field: a quoted field with doubled quotes inside, or unquoted text without commas.
 _FIELD = r'"(?:[^"]|"")*+"|[^,]*+'
-# Every field of a line, each captured with its quotes.
-FIELD_SPLIT_PATTERN = r"(?:^|,)(" + _FIELD + r")"
+# Every field of a line that starts with a comma, each captured with its quotes.
+FIELD_SPLIT_PATTERN = r",(" + _FIELD + r")"
 
 # Number formats accepted by the order schema.
 INT_TEXT_PATTERN = r"^-?[0-9]+$"
@@ -21,7 +21,8 @@ DECIMAL_TEXT_PATTERN = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 def split_fields(line: Column) -> Column:
     """Array of raw field texts (quotes kept) of one CSV line."""
-    return F.regexp_extract_all(line, F.lit(FIELD_SPLIT_PATTERN), 1)
+    # with a comma before each field no match is empty, so an empty first field doesn't swallow the next
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_SPLIT_PATTERN), 1)
 
 
 def field_value(raw: Column) -> Column:

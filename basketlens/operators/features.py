@@ -229,12 +229,12 @@ def learn_domain(df: DataFrame, col: str, limit: int = MAX_DOMAIN) -> list[str]
 def _encoded_best(weights: list[Column]) -> Column:
     """Largest weight and, among equal weights, the first value, packed in one long.
 
-    Each present value i is encoded as ``w * 128 + (127 - i)``; absent values
+    With n values, value i is encoded as ``w * n + (n - 1 - i)``; absent values
     (null weight) as -1.  ``greatest`` then picks the heaviest, ties to the smallest i.
     """
     if not weights:
         return F.lit(-1).cast("long")
-    size = 128
+    size = len(weights)
     encoded = [
         F.when(w.isNull(), F.lit(-1).cast("long")).otherwise(w * size + (size - 1 - i))
         for i, w in enumerate(weights)
@@ -246,7 +246,7 @@ def _decode_best(best: Column, values: list[str]) -> Column:
     """The value picked by ``_encoded_best`` (null when no value occurs)."""
     if not values:
         return F.lit(None).cast("string")
-    index = F.lit(127) - F.pmod(best, F.lit(128))
+    index = F.lit(len(values) - 1) - F.pmod(best, F.lit(len(values)))
     return F.when(best >= 0, F.element_at(F.array(*[F.lit(x) for x in values]), (index + 1).cast("int")))
 
 

@@ -159,22 +159,21 @@ def kendall_tau_b(df: DataFrame, x: str, y: str) -> DataFrame:
         ranked_x = xs.withColumn("r", F.dense_rank().over(Window.orderBy("x")) - 1)
         totals = xs.agg(
             F.sum("nx").alias("n"),
-            F.sum(F.col("nx") * (F.col("nx") - 1) / 2).alias("tx"),
+            F.sum(F.col("nx").cast("double") * (F.col("nx") - 1) / 2).alias("tx"),
             F.max("x").alias("_mx"),
             F.count(F.lit(1)).alias("levels"),
         ).first()
         n = totals["n"] or 0
         levels = totals["levels"] or 0
         ty = cells.groupBy("y").agg(F.sum("c").alias("ny")).agg(
-            F.sum(F.col("ny") * (F.col("ny") - 1) / 2).alias("ty")
+            F.sum(F.col("ny").cast("double") * (F.col("ny") - 1) / 2).alias("ty")
         ).first()["ty"]
         spark = df.sparkSession
         if n < 2:
             return spark.createDataFrame([(n, None)], "n BIGINT, kendall_tau_b DOUBLE")
         bits = max(1, (levels - 1).bit_length())
         ranks = ranked_x.select("x", "r")
-        # One row per distinct x; broadcast only while that table is known to be small.
-        with_rank = cells.join(F.broadcast(ranks) if levels <= 1_000_000 else ranks, "x")
+        with_rank = cells.join(ranks, "x")
         exploded = with_rank.select(
             "y", "c", "r", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("b")
         ).select(

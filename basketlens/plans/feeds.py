@@ -114,7 +114,7 @@ def _latest_catalog(spark: SparkSession, root: str) -> tuple[DataFrame | None, i
     versions = sorted(
         int(st.getPath().getName().split("=", 1)[1])
         for st in fs.listStatus(hadoop_path)
-        if st.getPath().getName().startswith("version=")
+        if st.getPath().getName().startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
     )
     if not versions:
         return None, 0

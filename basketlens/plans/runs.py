@@ -31,7 +31,7 @@ from basketlens.plans.features import feature_dataset
 from basketlens.session import checkpoint, work_path
 from basketlens.sources.tables import load_from_parquet, save_to_parquet
 
-DEFAULT_EXPERIMENT = "customer_segmentation"
+DEFAULT_EXPERIMENT = "shopper_segments"
 SCORE_PREFIX = "clustered_"
 RUN_TABLE_SCHEMA = (
     "experiment STRING, run_id STRING, n_clusters INT, inertia DOUBLE, silhouette_score DOUBLE, "

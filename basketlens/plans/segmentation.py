@@ -170,17 +170,19 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     rows; only the d x d result reaches the driver.
     """
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
+    from pyspark.ml.stat import Correlation, Summarizer
 
     spark = df.sparkSession
     vectors = VectorAssembler(inputCols=cols, outputCol="__v", handleInvalid="keep").transform(
         df.select(*[F.col(c).cast("double") for c in cols])
     )
     matrix = Correlation.corr(vectors, "__v", "pearson").first()[0].toArray()
+    found = vectors.agg(Summarizer.variance(F.col("__v")).alias("variance")).first()["variance"]
+    constant = [not v > 0 for v in found.toArray()]
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            value = float(matrix[i, j])
+            value = np.nan if constant[i] or constant[j] else float(matrix[i, j])
             rows.append((a, b, None if np.isnan(value) else value))
     return spark.createDataFrame(rows, "column_a STRING, column_b STRING, corr DOUBLE")
 

@@ -25,6 +25,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketlens.functions.columns import sale_date
 from basketlens.operators.enrich import enrich_lines
@@ -32,6 +33,7 @@ from basketlens.operators.features import consumer_partials, features_from_parti
 from basketlens.sources import feeds
 from basketlens.sources.tables import FEED_COLUMNS
 
+FEED_SCHEMA = "file_name string, feed string, line_no int, received_at timestamp, raw_line string"
 CLEAN_COLUMNS = ["file_name", "line_no"] + [name for name, _ in feeds.ORDER_FIELDS]
 
 
@@ -108,6 +110,15 @@ class OrderStream:
         return posixpath.join(self.root, "_checkpoint")
 
     # batch logic
+    def _clean_schema(self) -> StructType:
+        none = self.spark.createDataFrame([], FEED_SCHEMA)
+        return feeds.clean_order_lines(feeds.parse_order_lines(none)).select(*CLEAN_COLUMNS).schema
+
+    def _read_clean(self, *paths: str) -> DataFrame:
+        """Clean lines of some batches.  The schema is given, since a batch of re-delivered lines has no file."""
+        reader = self.spark.read.schema(self._clean_schema()).option("basePath", self.clean_dir)
+        return reader.parquet(*paths).select(*CLEAN_COLUMNS)
+
     def _previous_clean(self, batch_id: int, files: list[str]) -> DataFrame | None:
         fs, p = _fs(self.spark, self.clean_dir)
         if not fs.exists(p):
@@ -116,7 +127,7 @@ class OrderStream:
         if not earlier:
             return None
         paths = [posixpath.join(self.clean_dir, f"batch_id={b}") for b in earlier]
-        prev = self.spark.read.option("basePath", self.clean_dir).parquet(*paths)
+        prev = self._read_clean(*paths)
         return prev.where(F.col("file_name").isin(files)).select("file_name", "line_no")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -134,7 +145,7 @@ class OrderStream:
             feeds.malformed_rows(parsed).write.mode("overwrite").parquet(
                 posixpath.join(self.quarantine_dir, f"batch_id={batch_id}")
             )
-            added = spark.read.parquet(clean_path)
+            added = self._read_clean(clean_path)
             self._fold_daily(added, batch_id)
             if self.products is not None:
                 self._fold_features(added, batch_id)
@@ -205,7 +216,8 @@ class OrderStream:
 
     # results
     def clean_lines(self) -> DataFrame:
-        return self.spark.read.parquet(self.clean_dir).select(*CLEAN_COLUMNS)
+        paths = [posixpath.join(self.clean_dir, f"batch_id={b}") for b in _versions(self.spark, self.clean_dir, "batch_id")]
+        return self._read_clean(*paths) if paths else self.spark.createDataFrame([], self._clean_schema())
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_dir)

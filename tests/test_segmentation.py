@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.plans.segmentation import correlation_matrix
 from basketlens.operators import clustering, preprocessing
 from basketlens.operators.pipeline import fit_preprocessing, fit_segmentation, make_spec
 
@@ -172,3 +173,11 @@ def test_unknown_parameter_fails():
         make_spec({"n_cluster": 3})
     with pytest.raises(ValueError):
         make_spec(base={"model": "dbscan", "steps": {}, "params": {}})
+
+
+def test_correlation_is_null_for_constant_columns(spark):
+    rows = [(float(i), float(i * i), 3.0) for i in range(6)]
+    found = {(r.column_a, r.column_b): r["corr"] for r in correlation_matrix(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"]).collect()}
+    assert abs(found["a", "b"] - np.corrcoef([r[0] for r in rows], [r[1] for r in rows])[0, 1]) < 1e-12
+    assert found["a", "a"] == 1.0
+    assert [v for k, v in found.items() if "c" in k] == [None] * 5

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from basketlens.plans.feeds import ingest_order_files
 from basketlens.sources.tables import read_feed_files, read_products
-from basketlens.streaming.order_stream import OrderStream, stage_deliveries
+from basketlens.streaming.order_stream import FEED_SCHEMA, OrderStream, stage_deliveries
 from basketlens.operators.enrich import enrich_lines
 from basketlens.operators.features import consumer_features
 
@@ -47,3 +48,19 @@ def test_stream_with_restart_equals_batch(spark, sf001, scratch_dir):
         return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
 
     assert norm(stream.consumer_features().select(*want_features.columns)) == norm(want_features)
+
+
+def test_batches_without_new_lines(spark, scratch_dir):
+    """A file delivered again, and one with malformed lines only, each in a batch of its own."""
+    # Deliveries made up for the test.
+    header = (1, ",order_id,sellout_date,consumer_id,quantity,net_value_dkk,store_id,store_type,product_id_with_size")
+    good = [header, (2, "0,11,2022-01-05,7,1,10.5,DK0001,Online,A-50"), (3, ",12,2022-01-06,8,2,20,DK0001,Online,B")]
+    bad = [header, (2, "0,13,2022-01-07,9,x,1.0,DK0001,Online,C")]
+    landing = os.path.join(scratch_dir, "landing")
+    stream = OrderStream(spark, os.path.join(scratch_dir, "tables"))
+    for day, (name, lines) in enumerate([("orders_a.csv", good), ("orders_a.csv", good), ("orders_b.csv", bad), ("orders_a.csv", good)], 1):
+        rows = [(name, "order", no, dt.datetime(2022, 1, day), text) for no, text in lines]
+        stage_deliveries(spark.createDataFrame(rows, FEED_SCHEMA), landing)
+        stream.run(landing, max_files_per_trigger=1)
+        assert sorted(r.order_id for r in stream.clean_lines().collect()) == ["11", "12"]
+        assert sum(r.lines for r in stream.daily_net_value().collect()) == 2
