@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import fertility, language, minhash, mixing, packing, repeats, simhash, toxicity
+from basketlens.llm import fertility, katz, language, minhash, mixing, packing, repeats, simhash, toxicity
 from basketlens.llm.words import crc_remainder
 
 
@@ -77,3 +77,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.remove_repeats(_documents(spark, data_dir))
     removed = F.col("n_bytes") - F.octet_length("kept")
     return found.select("row.doc_id", "n_bytes", removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of each document under a model of the others; a tenth, by crc32 of doc_id, is held out."""
+    docs = _documents(spark, data_dir).withColumn("held_out", crc_remainder("doc_id", 10) == 0)
+    return katz.score(docs, katz.train(docs.where("not held_out")), keep=("doc_id", "held_out"))
