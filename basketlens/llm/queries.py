@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import fertility, katz, language, minhash, mixing, packing, repeats, simhash, toxicity
+from basketlens.llm import fertility, katz, language, licenses, minhash, mixing, packing, repeats, simhash, toxicity
 from basketlens.llm.words import crc_remainder
 
 
@@ -83,3 +83,9 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of each document under a model of the others; a tenth, by crc32 of doc_id, is held out."""
     docs = _documents(spark, data_dir).withColumn("held_out", crc_remainder("doc_id", 10) == 0)
     return katz.score(docs, katz.train(docs.where("not held_out")), keep=("doc_id", "held_out"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence families whose notices each document holds."""
+    docs = _documents(spark, data_dir)
+    return licenses.scan(docs, licenses.train(docs))
