@@ -44,6 +44,14 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes(list(number)), at, np.repeat(np.arange(len(split)), [len(w) for w in split])
 
 
+def _in_parts(batches: Iterator[pd.DataFrame], most: int = 1 << 23) -> Iterator[pd.DataFrame]:
+    """The batches in parts of about ``most`` bytes of text, since lists of words take much more room."""
+    for batch in batches:
+        size = batch["text"].map(len).cumsum() // most
+        for _, part in batch.groupby(size, sort=False):
+            yield part
+
+
 def discounts(kinds: dict[int, int]) -> np.ndarray:
     """Good-Turing factors for counts from 0 to 5, from how many pairs occur 1 to 6 times."""
     n = np.array([kinds.get(r, 0) for r in range(DISCOUNTED + 2)], float)
@@ -103,7 +111,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     texts = docs.select(utf8(text).alias("text"))
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             hashes, at, _ = _tokens(list(batch["text"]))
             yield pd.DataFrame({"hash": hashes.view(np.int64), "n": np.bincount(at, minlength=len(hashes))})
 
@@ -117,7 +125,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     shared = spark.sparkContext.broadcast(classes)
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             *_, now, before = _pairs(list(batch["text"]), shared.value)
             pairs, n = np.unique(before << 16 | now, return_counts=True)
             yield pd.DataFrame({"pair": pairs, "n": n})
@@ -162,19 +170,22 @@ def score(docs: DataFrame, model: Model, text: str = "text", keep: tuple[str, ..
     @F.pandas_udf("n_tokens long, n_known long, base double, score double")
     def frequent(texts: pd.Series) -> pd.DataFrame:
         classes, backoff = shared.value
-        _, _, owner, now, before = _pairs(list(texts), classes)
-        total = lambda values: np.bincount(owner, values, minlength=len(texts))
-        base = np.where(now > 0, np.log10((classes.counts[now] + ADDED) / whole), 0.0)
-        return pd.DataFrame({"n_tokens": np.bincount(owner, minlength=len(texts)), "n_known": total(now > 0).astype(np.int64), "base": total(base), "score": total(backoff[before] + np.log10(classes.shares)[now])})
+        shares, out = np.log10(classes.shares), []
+        for part in _in_parts(iter([pd.DataFrame({"text": texts})])):
+            _, _, owner, now, before = _pairs(list(part["text"]), classes)
+            total = lambda values: np.bincount(owner, values, minlength=len(part))
+            base = np.where(now > 0, np.log10((classes.counts[now] + ADDED) / whole), 0.0)
+            out.append(pd.DataFrame({"n_tokens": total(None), "n_known": total(now > 0).astype(np.int64), "base": total(base), "score": total(backoff[before] + shares[now])}))
+        return pd.concat(out, ignore_index=True)
 
     def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             hashes, at, owner, now, _ = _pairs(list(batch["text"]), shared.value[0])
             pairs, n = np.unique(owner[now == 0] * len(hashes) + at[now == 0], return_counts=True)
             yield pd.DataFrame({"key": batch["key"].to_numpy()[pairs // len(hashes)], "hash": hashes.view(np.int64)[pairs % len(hashes)], "times": n.astype(np.int32)})
 
     def by_pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             *_, owner, now, before = _pairs(list(batch["text"]), shared.value[0])
             pair = (before << 16 | now).astype(np.uint32)
             part = pair % np.uint32(parts)

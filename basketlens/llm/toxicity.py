@@ -29,6 +29,8 @@ LANDMARKS = 384
 DRAWN = {1: 3000, 0: 9000}
 TOXIC_WORDS, CLEAN_WORDS = 3000, 120_000
 LONGEST = 40
+#: Words whose margins a task remembers.
+KNOWN_WORDS = 300_000
 MARKS = "xqkz*.-_1037"
 #: Sentences end where lines do or after a stop.
 SENTENCE = r"[.!?\n]+"
@@ -86,17 +88,17 @@ class Machine:
 
     def worst(self, texts: list[str]) -> np.ndarray:
         """Margin of the worst word of each text; without words that of an empty word."""
-        split = [words_of(t) for t in texts]
-        if len(self.seen) > 1_000_000:
-            self.seen.clear()
-        new = list({w for words in split for w in words if w not in self.seen} | ({""} - self.seen.keys()))
-        for at in range(0, len(new), 50_000):
-            part = new[at : at + 50_000]
-            self.seen.update(zip(part, self.margins([w[:4096] for w in part]).tolist()))
-        return np.array([max(map(self.seen.__getitem__, words), default=self.seen[""]) for words in split])
-
-    def probability(self, margins: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * (margins - self.middle), -50, 50)))
+        out = []
+        for start in range(0, len(texts), 200):  # lists of words take much more room than texts
+            split = [words_of(t) for t in texts[start : start + 200]]
+            if len(self.seen) > KNOWN_WORDS:
+                self.seen.clear()
+            new = list({w for words in split for w in words if w not in self.seen} | ({""} - self.seen.keys()))
+            for at in range(0, len(new), 20_000):
+                part = new[at : at + 20_000]
+                self.seen.update(zip(part, self.margins([w[:4096] for w in part]).tolist()))
+            out += [max(map(self.seen.__getitem__, words), default=self.seen[""]) for words in split]
+        return np.array(out, float)
 
 
 def _variants(words: list[str], random: np.random.Generator) -> list[str]:
