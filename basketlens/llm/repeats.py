@@ -39,7 +39,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTES = np.random.default_rng(400).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2^64."""
     up = np.full(1 << bits, _BASE, np.uint64)
@@ -52,7 +52,7 @@ class Hashes:
     """Hashes of any slices of a run of bytes, in constant time each."""
 
     def __init__(self, data: np.ndarray):
-        bits = max(16, int(len(data) + 1).bit_length())
+        bits = max(CHUNK.bit_length(), (len(data) + 1).bit_length())  # one size serves nearly all texts
         up, self.down = _powers(bits)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTES[data] * up[: len(data)], out=self.sums[1:])

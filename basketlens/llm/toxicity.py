@@ -30,7 +30,7 @@ DRAWN = {1: 3000, 0: 9000}
 TOXIC_WORDS, CLEAN_WORDS = 3000, 120_000
 LONGEST = 40
 #: Words whose margins a task remembers.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 100_000
 MARKS = "xqkz*.-_1037"
 #: Sentences end where lines do or after a stop.
 SENTENCE = r"[.!?\n]+"
