@@ -44,7 +44,7 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes(list(number)), at, np.repeat(np.arange(len(split)), [len(w) for w in split])
 
 
-def _in_parts(batches: Iterator[pd.DataFrame], most: int = 1 << 23) -> Iterator[pd.DataFrame]:
+def _in_parts(batches: Iterator[pd.DataFrame], most: int = 1 << 22) -> Iterator[pd.DataFrame]:
     """The batches in parts of about ``most`` bytes of text, since lists of words take much more room."""
     for batch in batches:
         size = batch["text"].map(len).cumsum() // most
