@@ -1,19 +1,21 @@
 """Score texts with a Katz backoff model of word pairs.
 
-The 65,534 most frequent words and the end of a text are classes of their own, all other words share one.
+The most frequent words, up to 65,535 with the end of a text, are classes of their own, all others share one.
 A class follows another with its Good-Turing discounted share of what followed there in training, or else,
 by the weight that the discounts leave, with its overall share.  A rare word then has its share among rare
 words.  All probabilities after a history add up to one, with a single place for unseen words.
 
-The tables of classes are small by construction and go to all tasks.  Counts of rare words and of pairs grow
-with the corpus: they stay in Spark, and texts meet them in a join on the word, or part by part on the pair.
+The tables of classes and of the most frequent pairs are small by construction and go to all tasks.  Counts of
+rare words and of other pairs grow with the corpus: they stay in Spark, dealt out over parts by word or pair,
+and what a text needs of a part is looked up there.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,8 @@ from basketlens.llm.words import codes, utf8
 from basketlens.session import work_path
 
 HEAD = 65_535
+#: So many pairs at most are known to all tasks.
+FREQUENT_PAIRS = 1 << 18
 END = b""
 #: Pairs seen up to this often are discounted.
 DISCOUNTED = 5
@@ -39,8 +43,8 @@ def _stored(df: DataFrame) -> DataFrame:
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the different tokens, which of them each token is, and which text it is in."""
     split = [[*t.lower().split(), END] for t in texts]
-    number: dict[bytes, int] = {}
-    at = np.fromiter((number.setdefault(w, len(number)) for w in chain.from_iterable(split)), np.int64)
+    number: dict[bytes, int] = defaultdict(count().__next__)
+    at = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
     return codes(list(number)), at, np.repeat(np.arange(len(split)), [len(w) for w in split])
 
 
@@ -52,6 +56,38 @@ def _in_parts(batches: Iterator[pd.DataFrame], most: int = 1 << 22) -> Iterator[
             yield part
 
 
+def _added_up(counted: Iterator[tuple[np.ndarray, np.ndarray]], name: str, most: int = 1 << 20) -> Iterator[pd.DataFrame]:
+    """Add up the counts of equal items before they leave a task, which holds about ``most`` of them at a time."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def total() -> tuple[np.ndarray, np.ndarray]:
+        items, place = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
+        return items, np.bincount(place, np.concatenate([h[1] for h in held])).astype(np.int64)
+
+    for each in counted:
+        held.append(each)
+        if sum(len(h[0]) for h in held) > most:
+            held = [total()]
+            if len(held[0][0]) > most // 2:
+                yield pd.DataFrame({name: held[0][0].astype(np.int64), "n": held[0][1]})
+                held = []
+    if held:
+        items, n = total()
+        yield pd.DataFrame({name: items.astype(np.int64), "n": n})
+
+
+def _levels(counts: DataFrame) -> pd.DataFrame:
+    """Rows of ``counts`` by the size of ``n``, in some hundred steps: the least ``n`` of each, its rows and their sum, highest first."""
+    steps = counts.groupBy(F.floor(8 * F.log2("n")).alias("step")).agg(F.min("n").alias("least"), F.count("*").alias("rows"), F.sum("n").alias("n"))
+    return steps.drop("step").toPandas().sort_values("least", ascending=False)
+
+
+def _least_count(levels: pd.DataFrame, most: int) -> int:
+    """The count from which on at most ``most`` rows remain."""
+    fitting = levels["least"][levels["rows"].cumsum() <= most]
+    return int(fitting.iloc[-1]) if len(fitting) else 1 << 62
+
+
 def discounts(kinds: dict[int, int]) -> np.ndarray:
     """Good-Turing factors for counts from 0 to 5, from how many pairs occur 1 to 6 times."""
     n = np.array([kinds.get(r, 0) for r in range(DISCOUNTED + 2)], float)
@@ -97,12 +133,13 @@ def _pairs(texts: list[bytes], classes: Classes) -> tuple[np.ndarray, ...]:
 
 @dataclass
 class Model:
-    """``words``: hash and n.  ``pairs``: pair (history << 16 | class) and gain, what having been seen adds to log10."""
+    """``words``: hash and n.  ``pairs``: pair (history << 16 | class) and gain, what having been seen adds to log10.  ``frequent``: the most frequent of them."""
 
     classes: Classes
     backoff: np.ndarray
     words: DataFrame
     pairs: DataFrame
+    frequent: pd.DataFrame
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
@@ -111,36 +148,35 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     texts = docs.select(utf8(text).alias("text"))
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _in_parts(batches):
-            hashes, at, _ = _tokens(list(batch["text"]))
-            yield pd.DataFrame({"hash": hashes.view(np.int64), "n": np.bincount(at, minlength=len(hashes))})
+        found = (_tokens(list(batch["text"])) for batch in _in_parts(batches))
+        return _added_up(((hashes.view(np.int64), np.bincount(at, minlength=len(hashes))) for hashes, at, _ in found), "hash")
 
     words = _stored(texts.mapInPandas(count_words, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")))
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    levels = _levels(words)
+    total, kinds = int(levels["n"].sum()), int(levels["rows"].sum())
     end = int(codes([END]).view(np.int64)[0])
-    head = words.orderBy(F.col("hash") != end, F.desc("n"), "hash").limit(HEAD).toPandas()
+    head = words.where((F.col("n") >= _least_count(levels, HEAD - 1)) | (F.col("hash") == end)).toPandas()
     head = head.assign(hash=head["hash"].to_numpy(np.int64).view(np.uint64)).sort_values("hash")
     counts = np.r_[total - head["n"].sum(), head["n"].to_numpy(np.int64)].astype(np.int64)
-    classes = Classes(head["hash"].to_numpy(np.uint64), counts, int(total), int(kinds))
+    classes = Classes(head["hash"].to_numpy(np.uint64), counts, total, kinds)
     shared = spark.sparkContext.broadcast(classes)
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _in_parts(batches):
-            *_, now, before = _pairs(list(batch["text"]), shared.value)
-            pairs, n = np.unique(before << 16 | now, return_counts=True)
-            yield pd.DataFrame({"pair": pairs, "n": n})
+        found = (_pairs(list(batch["text"]), shared.value)[3:] for batch in _in_parts(batches))
+        return _added_up((np.unique((before << 16 | now).astype(np.uint32), return_counts=True) for now, before in found), "pair")
 
     pairs = _stored(texts.mapInPandas(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
-    factors = discounts({r["n"]: r["count"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()})
+    levels = _levels(pairs)
+    factors = discounts(dict(zip(levels["least"], levels["rows"])))  # counts up to 6 are levels of their own
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
         for batch in batches:
             pair, n = batch["pair"].to_numpy(), batch["n"].to_numpy()
             seen = n * np.where(n <= DISCOUNTED, factors[np.minimum(n, DISCOUNTED)], 1.0) / known.counts[pair >> 16]
-            yield pd.DataFrame({"pair": pair, "history": pair >> 16, "seen": seen, "share": known.shares[pair & 0xFFFF]})
+            yield pd.DataFrame({"pair": pair, "n": n, "history": pair >> 16, "seen": seen, "share": known.shares[pair & 0xFFFF]})
 
-    weighed = pairs.mapInPandas(weigh, "pair long, history long, seen double, share double")
+    weighed = pairs.mapInPandas(weigh, "pair long, n long, history long, seen double, share double")
     left = weighed.groupBy("history").agg(F.sum("seen").alias("seen"), F.sum("share").alias("share")).toPandas()  # a row per class at most
     backoff = np.ones(len(counts))
     backoff[left["history"]] = np.maximum(1 - left["seen"], 1e-12) / np.maximum(1 - left["share"], 1e-12)
@@ -148,9 +184,16 @@ def train(docs: DataFrame, text: str = "text") -> Model:
 
     def gain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"pair": batch["pair"], "gain": np.log10(batch["seen"]) - weights.value[batch["history"]] - np.log10(batch["share"])})
+            gained = np.log10(batch["seen"]) - weights.value[batch["history"]] - np.log10(batch["share"])
+            yield pd.DataFrame({"pair": batch["pair"], "n": batch["n"], "gain": gained})
+
+    gains = weighed.mapInPandas(gain, "pair long, n long, gain double")
+    frequent = gains.where(F.col("n") >= _least_count(levels, FREQUENT_PAIRS)).select("pair", "gain").toPandas()
+    return Model(classes, backoff, words, gains.drop("n"), frequent.sort_values("pair"))
+
 
-    return Model(classes, backoff, words, weighed.mapInPandas(gain, "pair long, gain double"))
+#: What is added up for each text.
+SUMS = ["texts", "n_tokens", "n_known", "base", "score"]
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -160,74 +203,68 @@ def score(docs: DataFrame, model: Model, text: str = "text", keep: tuple[str, ..
     0.1 added to each count.  Null texts count as empty.  One row per row of ``docs``.
     """
     spark = docs.sparkSession
-    known, weights = model.classes, np.log10(model.backoff)
-    shared = spark.sparkContext.broadcast((known, weights))
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    known = model.classes
+    frequent = model.frequent["pair"].to_numpy(np.uint32), np.r_[model.frequent["gain"].to_numpy(float), 0.0]
+    shared = spark.sparkContext.broadcast((known, np.log10(model.backoff), *frequent))
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1  # odd, so that both words of a pair count
     whole = known.total + ADDED * (known.kinds + 1)
-    rare = int(known.counts[0])
-    among_rare = rare + ADDED * (max(0, known.kinds - len(known.hashes)) + 1)
-
-    @F.pandas_udf("n_tokens long, n_known long, base double, score double")
-    def frequent(texts: pd.Series) -> pd.DataFrame:
-        classes, backoff = shared.value
-        shares, out = np.log10(classes.shares), []
-        for part in _in_parts(iter([pd.DataFrame({"text": texts})])):
-            _, _, owner, now, before = _pairs(list(part["text"]), classes)
-            total = lambda values: np.bincount(owner, values, minlength=len(part))
-            base = np.where(now > 0, np.log10((classes.counts[now] + ADDED) / whole), 0.0)
-            out.append(pd.DataFrame({"n_tokens": total(None), "n_known": total(now > 0).astype(np.int64), "base": total(base), "score": total(backoff[before] + shares[now])}))
-        return pd.concat(out, ignore_index=True)
-
-    def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    among_rare = int(known.counts[0]) + ADDED * (max(0, known.kinds - len(known.hashes)) + 1)
+    word_bit = -(1 << 63)  # tells items that are words from pairs
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Sums over what all tasks know, and for each part the items to look up there."""
+        classes, backoff, pairs, gains = shared.value
+        shares, base = np.log10(classes.shares), np.log10((classes.counts + ADDED) / whole)
+        base[0] = 0
         for batch in _in_parts(batches):
-            hashes, at, owner, now, _ = _pairs(list(batch["text"]), shared.value[0])
-            pairs, n = np.unique(owner[now == 0] * len(hashes) + at[now == 0], return_counts=True)
-            yield pd.DataFrame({"key": batch["key"].to_numpy()[pairs // len(hashes)], "hash": hashes.view(np.int64)[pairs % len(hashes)], "times": n.astype(np.int32)})
-
-    def by_pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _in_parts(batches):
-            *_, owner, now, before = _pairs(list(batch["text"]), shared.value[0])
+            keys = batch["key"].to_numpy()
+            hashes, at, owner, now, before = _pairs(list(batch["text"]), classes)
             pair = (before << 16 | now).astype(np.uint32)
-            part = pair % np.uint32(parts)
+            place = np.searchsorted(pairs, pair)
+            place[np.r_[pairs, np.uint32(0)][place] != pair] = len(pairs)  # whose gain is 0
+            total = lambda values: np.bincount(owner, values, minlength=len(keys)).astype(float)
+            sums = np.stack([np.ones(len(keys)), total(None), total(now > 0), total(base[now]), total(backoff[before] + shares[now] + gains[place])], axis=1)
+            rows = [(int(keys[0] % parts), keys.tobytes(), b"", sums.tobytes())]
+            rare, other = now == 0, place == len(pairs)
+            items = np.r_[hashes.view(np.int64)[at[rare]] | word_bit, pair[other].astype(np.int64)]
+            asking = keys[np.r_[owner[rare], owner[other]]]
+            part = items % parts
             order = np.argsort(part, kind="stable")
             ends = np.cumsum(np.bincount(part, minlength=parts))
-            rows = []
-            for number, (start, end) in enumerate(zip(np.r_[0, ends[:-1]], ends)):
-                if end > start:
-                    at = order[start:end]
-                    own, place = np.unique(owner[at], return_inverse=True)
-                    rows.append((number, batch["key"].to_numpy()[own].tobytes(), place.astype(np.uint16).tobytes(), pair[at].tobytes()))
-            yield pd.DataFrame(rows, columns=["part", "keys", "places", "pairs"])
-
-    def gains(events: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        table = table.sort_values("pair")
-        pairs, gain = table["pair"].to_numpy(), table["gain"].to_numpy()
-        out = []
-        for keys, places, wanted in zip(events["keys"], events["places"], events["pairs"]) if len(pairs) else ():
-            keys, wanted = np.frombuffer(keys, np.int64), np.frombuffer(wanted, np.uint32)
-            at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
-            total = np.bincount(np.frombuffer(places, np.uint16), np.where(pairs[at] == wanted, gain[at], 0.0), minlength=len(keys))
-            out.append(pd.DataFrame({"key": keys, "gain": total}))
-        return pd.concat(out).groupby("key", as_index=False).sum() if out else pd.DataFrame({"key": pd.Series(dtype="int64"), "gain": pd.Series(dtype="float64")})
-
-    rows = docs.select(*keep, utf8(text).alias("text"), F.xxhash64(utf8(text)).alias("key"))
-    own = rows.select("*", frequent("text").alias("f")).drop("text")
-    texts = rows.select("key", "text")
+            for number in np.unique(part):
+                own = order[ends[number - 1] if number else 0 : ends[number]]
+                rows.append((int(number), asking[own].tobytes(), items[own].tobytes(), b""))
+            yield pd.DataFrame(rows, columns=["part", "keys", "items", "sums"])
+
+    def look_up(asked: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+        direct = asked["sums"].map(len) > 0
+        keys = np.frombuffer(b"".join(asked["keys"][direct]), np.int64)
+        sums = np.frombuffer(b"".join(asked["sums"][direct])).reshape(-1, len(SUMS))
+        asking = np.frombuffer(b"".join(asked["keys"][~direct]), np.int64)
+        items = np.frombuffer(b"".join(asked["items"][~direct]), np.int64)
+        table = table.sort_values("item")
+        place = np.searchsorted(table["item"], items)
+        found = np.r_[table["item"].to_numpy(np.int64), 0][place] == items
+        found &= place < len(table)
+        value = np.where(found, np.r_[table["value"].to_numpy(float), 0.0][place], 0.0)
+        word = items < 0
+        n = np.where(word, value, 0.0) + ADDED
+        texts, owner = np.unique(asking, return_inverse=True)
+        total = lambda values: np.bincount(owner, values, minlength=len(texts))
+        none = np.zeros(len(texts))
+        more = [none, none, total(word & found), total(np.where(word, np.log10(n / whole), 0.0)), total(np.where(word, np.log10(n / among_rare), value))]
+        return pd.DataFrame(np.r_[sums, np.stack(more, axis=1)], columns=SUMS).assign(key=np.r_[keys, texts])
+
+    key = F.xxhash64(utf8(text))
+    asked = docs.select(key.alias("key"), utf8(text).alias("text")).mapInPandas(read, "part int, keys binary, items binary, sums binary")
+    table = model.words.select(F.col("hash").bitwiseOR(F.lit(word_bit)).alias("item"), F.col("n").cast("double").alias("value"))
+    table = table.union(model.pairs.select("pair", "gain")).withColumn("part", F.pmod("item", F.lit(parts)).cast("int"))
+    found = asked.groupBy("part").cogroup(table.groupBy("part")).applyInPandas(look_up, ", ".join(f"{c} double" for c in SUMS) + ", key long")
     # equal texts share a key, so their sums are divided by their number
-    copies = texts.groupBy("key").agg(F.count("*").alias("copies"))
-    of_rare = texts.mapInPandas(rare_words, "key long, hash long, times int").join(model.words, "hash", "left")
-    n = F.coalesce("n", F.lit(0)) + ADDED
-    of_rare = of_rare.groupBy("key").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10(n / whole)).alias("rare_base"),
-        F.sum(F.col("times") * F.log10(n / among_rare)).alias("rare_score"),
-    )
-    events = texts.mapInPandas(by_pair, "part int, keys binary, places binary, pairs binary")
-    table = model.pairs.withColumn("part", (F.col("pair") % parts).cast("int"))
-    of_pairs = events.groupBy("part").cogroup(table.groupBy("part")).applyInPandas(gains, "key long, gain double")
-    sums = copies.join(of_rare, "key", "left").join(of_pairs.groupBy("key").agg(F.sum("gain").alias("gain")), "key", "left")
-    each = lambda c: F.coalesce(F.col(c) / F.col("copies"), F.lit(0.0))
-    return own.join(sums, "key").select(
-        *keep, "f.n_tokens", (F.col("f.n_known") + each("rare_known").cast("long")).alias("n_known"), F.lit(known.total).cast("long").alias("train_tokens"),
-        (F.col("f.base") + each("rare_base")).alias("base_score"), (F.col("f.score") + each("rare_score") + each("gain")).alias("score"),
+    sums = found.groupBy("key").agg(*[F.sum(c).alias(c) for c in SUMS])
+    each = {c: F.col(f"sums.{c}") / F.col("sums.texts") for c in SUMS}
+    rows = docs.select(*keep, key.alias("_key")).join(sums.select(F.col("key").alias("_key"), F.struct(*SUMS).alias("sums")), "_key")
+    return rows.select(
+        *keep, each["n_tokens"].cast("long").alias("n_tokens"), each["n_known"].cast("long").alias("n_known"),
+        F.lit(known.total).cast("long").alias("train_tokens"), each["base"].alias("base_score"), each["score"].alias("score"),
     )

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from basketlens.llm import katz
+from basketlens.llm.words import codes
 
 DRAW = random.Random(4)
 WORDS = [f"w{i}" for i in range(60)]
@@ -19,9 +20,10 @@ def _text(n):
     return " ".join(out)
 
 
-@pytest.mark.parametrize("head", [65_535, 20])
-def test_scores(spark, monkeypatch, head):
+@pytest.mark.parametrize("head, frequent", [(65_535, 1 << 18), (65_535, 30), (20, 30)])
+def test_scores(spark, monkeypatch, head, frequent):
     monkeypatch.setattr(katz, "HEAD", head)
+    monkeypatch.setattr(katz, "FREQUENT_PAIRS", frequent)
     train = [_text(DRAW.randrange(80)) for _ in range(150)] + [None, "", "W1 w2"]
     docs = spark.createDataFrame([(t,) for t in train], "text string")
     model = katz.train(docs)
@@ -42,6 +44,11 @@ def test_scores(spark, monkeypatch, head):
         assert all(scores[i].score > scores[i].base_score for i in (0, 1))
     gains = {r["pair"]: r["gain"] for r in model.pairs.collect()}
     shares = model.classes.shares
+    if head > 60:
+        for row in rows[:3]:
+            kind = model.classes.of(codes([w.encode() for w in ["", *(fresh[row.doc_id] or "").split(), ""]]))
+            steps = [math.log10(model.backoff[h] * shares[k]) + gains.get(h << 16 | k, 0.0) for h, k in zip(kind[:-1].tolist(), kind[1:].tolist())]
+            assert row.score == pytest.approx(sum(steps)) or 0 in kind
     for history in range(len(shares)):
         chances = [shares[k] * model.backoff[history] * 10 ** gains.get(history << 16 | k, 0.0) for k in range(len(shares))]
         assert sum(chances) == pytest.approx(1, abs=1e-6) or model.classes.counts[history] == 0
