@@ -178,9 +178,10 @@ def train(docs: DataFrame, text: str = "text") -> Model:
 
     weighed = pairs.mapInPandas(weigh, "pair long, n long, history long, seen double, share double")
     left = weighed.groupBy("history").agg(F.sum("seen").alias("seen"), F.sum("share").alias("share")).toPandas()  # a row per class at most
-    backoff = np.ones(len(counts))
+    backoff, scale = np.ones(len(counts)), np.ones(len(counts))
     backoff[left["history"]] = np.maximum(1 - left["seen"], 1e-12) / np.maximum(1 - left["share"], 1e-12)
-    weights = spark.sparkContext.broadcast(np.log10(backoff))
+    scale[left["history"]] = np.where(left["share"] < 1 - 1e-12, 1, 1 / left["seen"])  # no class is left for the rest
+    weights = spark.sparkContext.broadcast(np.log10(backoff / scale))
 
     def gain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -193,7 +194,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
 
 
 #: What is added up for each text.
-SUMS = ["texts", "n_tokens", "n_known", "base", "score"]
+SUMS = ["n_tokens", "n_known", "base", "score"]
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -209,10 +210,10 @@ def score(docs: DataFrame, model: Model, text: str = "text", keep: tuple[str, ..
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1  # odd, so that both words of a pair count
     whole = known.total + ADDED * (known.kinds + 1)
     among_rare = int(known.counts[0]) + ADDED * (max(0, known.kinds - len(known.hashes)) + 1)
-    word_bit = -(1 << 63)  # tells items that are words from pairs
+    sums, words, others = range(3)  # kinds of rows: sums of texts, words, pairs
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Sums over what all tasks know, and for each part the items to look up there."""
+        """Sums over what all tasks know, and for each part the items that a block of texts looks up there."""
         classes, backoff, pairs, gains = shared.value
         shares, base = np.log10(classes.shares), np.log10((classes.counts + ADDED) / whole)
         base[0] = 0
@@ -223,48 +224,55 @@ def score(docs: DataFrame, model: Model, text: str = "text", keep: tuple[str, ..
             place = np.searchsorted(pairs, pair)
             place[np.r_[pairs, np.uint32(0)][place] != pair] = len(pairs)  # whose gain is 0
             total = lambda values: np.bincount(owner, values, minlength=len(keys)).astype(float)
-            sums = np.stack([np.ones(len(keys)), total(None), total(now > 0), total(base[now]), total(backoff[before] + shares[now] + gains[place])], axis=1)
-            rows = [(int(keys[0] % parts), keys.tobytes(), b"", sums.tobytes())]
-            rare, other = now == 0, place == len(pairs)
-            items = np.r_[hashes.view(np.int64)[at[rare]] | word_bit, pair[other].astype(np.int64)]
-            asking = keys[np.r_[owner[rare], owner[other]]]
-            part = items % parts
-            order = np.argsort(part, kind="stable")
-            ends = np.cumsum(np.bincount(part, minlength=parts))
-            for number in np.unique(part):
-                own = order[ends[number - 1] if number else 0 : ends[number]]
-                rows.append((int(number), asking[own].tobytes(), items[own].tobytes(), b""))
-            yield pd.DataFrame(rows, columns=["part", "keys", "items", "sums"])
+            block, rare, other = int(batch["row"].iloc[0]), now == 0, place == len(pairs)
+            found = np.stack([total(None), total(now > 0), total(base[now]), total(backoff[before] + shares[now] + gains[place])], axis=1)
+            rows = [(block % parts, block, sums, keys.tobytes(), found.tobytes())]
+            for kind, texts, items in ((words, owner[rare], hashes.view(np.int64)[at[rare]]), (others, owner[other], pair[other].astype(np.int64))):
+                part = items % parts
+                order = np.argsort(part, kind="stable")
+                ends = np.r_[np.cumsum(np.bincount(part, minlength=parts)), 0]
+                for number in np.unique(part):
+                    own = order[ends[number - 1] : ends[number]]
+                    rows.append((int(number), block, kind, texts[own].astype(np.uint32).tobytes(), items[own].tobytes()))
+            yield pd.DataFrame(rows, columns=["part", "block", "kind", "texts", "items"])
 
     def look_up(asked: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        direct = asked["sums"].map(len) > 0
-        keys = np.frombuffer(b"".join(asked["keys"][direct]), np.int64)
-        sums = np.frombuffer(b"".join(asked["sums"][direct])).reshape(-1, len(SUMS))
-        asking = np.frombuffer(b"".join(asked["keys"][~direct]), np.int64)
-        items = np.frombuffer(b"".join(asked["items"][~direct]), np.int64)
-        table = table.sort_values("item")
-        place = np.searchsorted(table["item"], items)
-        found = np.r_[table["item"].to_numpy(np.int64), 0][place] == items
-        found &= place < len(table)
-        value = np.where(found, np.r_[table["value"].to_numpy(float), 0.0][place], 0.0)
-        word = items < 0
-        n = np.where(word, value, 0.0) + ADDED
-        texts, owner = np.unique(asking, return_inverse=True)
-        total = lambda values: np.bincount(owner, values, minlength=len(texts))
-        none = np.zeros(len(texts))
-        more = [none, none, total(word & found), total(np.where(word, np.log10(n / whole), 0.0)), total(np.where(word, np.log10(n / among_rare), value))]
-        return pd.DataFrame(np.r_[sums, np.stack(more, axis=1)], columns=SUMS).assign(key=np.r_[keys, texts])
+        """The rows of ``asked`` with counts in place of words and gains in place of pairs, 0 where there is none."""
+        values = asked["items"].copy()
+        for kind in (words, others):
+            own = table[table["kind"] == kind].sort_values("item")
+            items, value = np.r_[own["item"].to_numpy(np.int64), 0], np.r_[own["value"].to_numpy(float), 0.0]
+            mine = asked["kind"] == kind
+            wanted = np.frombuffer(b"".join(asked["items"][mine]), np.int64)
+            place = np.searchsorted(items[:-1], wanted)
+            place[items[place] != wanted] = len(own)
+            ends = np.cumsum(asked["items"][mine].map(len).to_numpy(np.int64) // 8)
+            values[mine] = [v.tobytes() for v in np.split(value[place], ends[:-1])] if len(ends) else []
+        return asked[["block", "kind", "texts"]].assign(items=values)
+
+    def add_up(block: pd.DataFrame) -> pd.DataFrame:
+        of = {kind: (b"".join(rows["texts"]), np.frombuffer(b"".join(rows["items"]))) for kind, rows in block.groupby("kind")}
+        keys = np.frombuffer(of[sums][0], np.int64)
+        found = of[sums][1].reshape(len(keys), 4).copy()
+        for kind in of.keys() - {sums}:
+            owner, value = np.frombuffer(of[kind][0], np.uint32), of[kind][1]
+            total = lambda values: np.bincount(owner, values, minlength=len(keys))
+            if kind == words:
+                found[:, 1] += total(value > 0)
+                found[:, 2] += total(np.log10((value + ADDED) / whole))
+                value = np.log10((value + ADDED) / among_rare)
+            found[:, 3] += total(value)
+        return pd.DataFrame(found, columns=SUMS).assign(key=keys)
 
     key = F.xxhash64(utf8(text))
-    asked = docs.select(key.alias("key"), utf8(text).alias("text")).mapInPandas(read, "part int, keys binary, items binary, sums binary")
-    table = model.words.select(F.col("hash").bitwiseOR(F.lit(word_bit)).alias("item"), F.col("n").cast("double").alias("value"))
-    table = table.union(model.pairs.select("pair", "gain")).withColumn("part", F.pmod("item", F.lit(parts)).cast("int"))
-    found = asked.groupBy("part").cogroup(table.groupBy("part")).applyInPandas(look_up, ", ".join(f"{c} double" for c in SUMS) + ", key long")
-    # equal texts share a key, so their sums are divided by their number
-    sums = found.groupBy("key").agg(*[F.sum(c).alias(c) for c in SUMS])
-    each = {c: F.col(f"sums.{c}") / F.col("sums.texts") for c in SUMS}
-    rows = docs.select(*keep, key.alias("_key")).join(sums.select(F.col("key").alias("_key"), F.struct(*SUMS).alias("sums")), "_key")
-    return rows.select(
-        *keep, each["n_tokens"].cast("long").alias("n_tokens"), each["n_known"].cast("long").alias("n_known"),
-        F.lit(known.total).cast("long").alias("train_tokens"), each["base"].alias("base_score"), each["score"].alias("score"),
+    texts = docs.select(key.alias("key"), utf8(text).alias("text"), F.monotonically_increasing_id().alias("row"))
+    asked = texts.mapInPandas(read, "part int, block long, kind int, texts binary, items binary")
+    table = model.words.select(F.lit(words).alias("kind"), F.col("hash").alias("item"), F.col("n").cast("double").alias("value"))
+    table = table.union(model.pairs.select(F.lit(others), "pair", "gain")).withColumn("part", F.pmod("item", F.lit(parts)).cast("int"))
+    answers = asked.groupBy("part").cogroup(table.groupBy("part")).applyInPandas(look_up, "block long, kind int, texts binary, items binary")
+    each = answers.groupBy("block").applyInPandas(add_up, ", ".join(f"{c} double" for c in SUMS) + ", key long")
+    each = each.groupBy(F.col("key").alias("_key")).agg(F.struct(*[F.max(c).alias(c) for c in SUMS]).alias("sums"))  # equal texts have equal sums
+    return docs.select(*keep, key.alias("_key")).join(each, "_key").select(
+        *keep, F.col("sums.n_tokens").cast("long").alias("n_tokens"), F.col("sums.n_known").cast("long").alias("n_known"),
+        F.lit(known.total).cast("long").alias("train_tokens"), F.col("sums.base").alias("base_score"), F.col("sums.score").alias("score"),
     )
