@@ -21,6 +21,8 @@ otherwise form one huge group.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -424,3 +426,30 @@ def consumer_features_from_partials(
 def clean_feature_table(features: DataFrame) -> DataFrame:
     """Fill counts and money with 0, then drop consumers without the required features."""
     return features.na.fill(0, FILL_ZERO_COLUMNS).na.drop(subset=REQUIRED_COLUMNS)
+
+
+# ---------------------------------------------------------------- favourites and further tables
+
+
+def heaviest_per_group(df: DataFrame, group: list[str], key: str, weight: str) -> DataFrame:
+    """The ``key`` with the largest ``weight`` in each group, with that weight; ties go to the smallest key in text order."""
+    best = F.min_by(F.struct(key, weight), F.struct((-F.col(weight)).alias("w"), F.col(key).alias("k")))
+    return df.groupBy(*group).agg(best.alias("best")).select(*group, f"best.{key}", f"best.{weight}")
+
+
+def favourites_with_volume(enriched: DataFrame) -> DataFrame:
+    """Each consumer's favourite weekday, metal and store type with the absolute units behind it."""
+    features = {KIND_WEEKDAY: "favourite_day_of_week", KIND_METAL: "favourite_metal", KIND_STORE_TYPE: "favourite_store_type"}
+    partials = consumer_partials(enriched).where(F.col("kind").isin(*features))
+    names = F.create_map(*[F.lit(x) for pair in features.items() for x in pair])
+    best = heaviest_per_group(partials, ["consumer_id", "kind"], "key", "w")
+    return best.select("consumer_id", names[F.col("kind")].alias("feature"), F.col("key").alias("value"), F.col("w").alias("quantity_volume"))
+
+
+def join_features(tables: list[DataFrame], key: str = "consumer_id") -> DataFrame:
+    """One row per non-null key found in any table, with the columns of all; what a table lacks is null.
+
+    Each table has one row per key.
+    """
+    known = [t.where(F.col(key).isNotNull()) for t in tables]
+    return reduce(lambda left, right: left.join(right, key, "full"), known)

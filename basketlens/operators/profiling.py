@@ -253,3 +253,20 @@ def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float], accu
     row = df.agg(*aggs)
     items = [(F.lit(c), F.lit(p), F.col(c)[i]) for c in columns for i, p in enumerate(probs)]
     return _unpivot_row(row, items, ["column_name", "p", "value"])
+
+
+def key_uniqueness(df: DataFrame, key: str, table_name: str) -> DataFrame:
+    """One row: rows, different keys, keys on several rows, and those of them whose rows differ.
+
+    Equal rows are counted first, so a key that repeats very often is spread over many tasks.
+    """
+    variants = df.groupBy(*df.columns).agg(F.count("*").alias("_rows"))
+    keys = variants.groupBy(key).agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_variants"))
+    repeated = F.col("_rows") > 1
+    return keys.agg(
+        F.lit(table_name).alias("table_name"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_rows"),
+        F.count("*").alias("distinct_keys"),
+        F.count_if(repeated).alias("repeated_keys"),
+        F.count_if(repeated & (F.col("_variants") > 1)).alias("conflicting_keys"),
+    )

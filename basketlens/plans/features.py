@@ -58,3 +58,8 @@ def feature_dataset(
     path = output_path or work_path(spark, "feature_dataset")
     save_to_parquet(feature_table(spark, data_dir, reference_date), path, compression="gzip")
     return spark.read.parquet(path)
+
+
+def favourites_with_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favourite weekday, metal and store type of each known consumer, with the units behind them."""
+    return ops.favourites_with_volume(enriched_lines(spark, data_dir))

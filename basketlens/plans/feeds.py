@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlens.session import work_path
 from basketlens.sources import feeds as ops
-from basketlens.sources.tables import read_feed_files, save_to_parquet
+from basketlens.sources.tables import PRODUCT_COLUMNS, read_feed_files, save_to_parquet
 
 ORDER_TABLE_COLUMNS = ["file_name", "line_no"] + [name for name, _ in ops.ORDER_FIELDS]
 PRODUCT_TABLE_COLUMNS = ["file_name", "line_no", "received_at"] + [name for name, _ in ops.PRODUCT_FIELDS]
@@ -120,3 +120,13 @@ def _latest_catalog(spark: SparkSession, root: str) -> tuple[DataFrame | None, i
         return None, 0
     latest = versions[-1]
     return spark.read.parquet(posixpath.join(root, f"version={latest:06d}")), latest
+
+
+def read_product_files_typed(spark: SparkSession, data_dir: str, types: dict[str, str] | None = None) -> DataFrame:
+    """Delivered product lines with inferred column types, but for the columns in ``types``.
+
+    By default metal stays text, so that '01' and '1' differ, and the other codes are integers.
+    """
+    chosen = types or {"metal": "string", "category": "int", "collection": "int", "color": "int"}
+    lines = ops.clean_product_lines(ops.parse_product_lines(read_feed_files(spark, data_dir)))
+    return ops.with_types(lines.select("file_name", "line_no", *PRODUCT_COLUMNS), PRODUCT_COLUMNS, chosen)

@@ -148,3 +148,9 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for df in (bad_orders, bad_products, failing):
         parts.append(_report_rows(df, "deliveries", "feed_files", "item", "v"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the keys of order lines and products are unique."""
+    lines = ops.key_uniqueness(read_order_lines(spark, data_dir), "line_index", "order_lines")
+    return lines.union(ops.key_uniqueness(read_products(spark, data_dir), "product_id_with_size", "products"))

@@ -163,9 +163,11 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_matrix(encoded, cols)
 
 
-def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, cols: list[str], once: bool = False) -> DataFrame:
     """All ordered pairs of ``cols`` with their Pearson correlation (null for a constant column).
 
+    With ``once``, each column is paired with those before it only.
+
     Spark ML's ``Correlation`` builds the matrix with one tree aggregate over the
     rows; only the d x d result reaches the driver.
     """
@@ -181,17 +183,24 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     constant = [not v > 0 for v in found.toArray()]
     rows = []
     for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
+        for j, b in enumerate(cols[:i] if once else cols):
             value = np.nan if constant[i] or constant[j] else float(matrix[i, j])
             rows.append((a, b, None if np.isnan(value) else value))
     return spark.createDataFrame(rows, "column_a STRING, column_b STRING, corr DOUBLE")
 
 
+def feature_correlation_triangle(
+    spark: SparkSession, data_dir: str, left_out: tuple[str, ...] = ("store_type_", "metal", "consumer_id")
+) -> DataFrame:
+    """Correlation of each pair of encoded features once, without columns whose lower-cased name contains one of ``left_out``."""
+    encoded = one_hot_from_line_domain(spark, data_dir)
+    cols = [*PROFILE_FEATURES, *[c for c in encoded.columns if c not in PROFILE_FEATURES]]
+    return correlation_matrix(encoded, [c for c in cols if not any(part in c.lower() for part in left_out)], once=True)
+
+
 # ---------------------------------------------------------------- labelled tables
 
 
 def labelled_design(prep, design: DataFrame, labels: DataFrame, label_col: str = "cluster") -> DataFrame:
     """Design rows joined to a (consumer_id, label) table."""
     return design.join(labels.select(prep.key, label_col), prep.key)
-
-

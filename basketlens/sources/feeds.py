@@ -12,7 +12,7 @@ is one shuffle on (file_name, line_no).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.csv_fields import field_value, is_decimal_text, is_int_text, split_fields
@@ -173,3 +173,24 @@ def with_index_column_dropped(df: DataFrame) -> DataFrame:
     """Drop the leading unnamed row-index column of a CSV extract."""
     return df.drop(df.columns[0])
 
+
+#: Types that a text column may turn out to have, in order of preference.
+INFERRED_TYPES = ["int", "bigint", "double", "boolean", "date", "timestamp"]
+
+
+def with_types(df: DataFrame, columns: list[str], chosen: dict[str, str]) -> DataFrame:
+    """Give text ``columns`` their ``chosen`` type, or else the first type that fits all their values.
+
+    A value that does not fit its chosen type raises an error.  Nulls fit every type; a column of nulls stays text.
+    """
+    free = [c for c in columns if c not in chosen]
+    misfits = [F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()).alias(f"{c} {t}") for c in free for t in INFERRED_TYPES]
+    found = df.agg(*[F.count(c).alias(c) for c in free], *misfits).first() if free else {}
+    types = {c: next((t for t in INFERRED_TYPES if found[c] and not found[f"{c} {t}"]), "string") for c in free} | chosen
+
+    def typed(name: str) -> Column:
+        value = F.col(name).try_cast(types[name])
+        wrong = F.raise_error(F.concat(F.lit(f"{name} is no {types[name]}: "), F.col(name)))
+        return F.when(F.col(name).isNotNull() & value.isNull(), wrong).otherwise(value).alias(name)
+
+    return df.select(*[typed(c) if c in columns else F.col(c) for c in df.columns])

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from basketlens.operators.enrich import enrich_lines
-from basketlens.operators.features import FEATURE_COLUMNS, clean_feature_table, consumer_features
+from basketlens.operators.features import FEATURE_COLUMNS, clean_feature_table, consumer_features, favourites_with_volume, join_features
 from tests.fixtures import EDGE_FEATURES, edge_lines, edge_products
 
 
@@ -77,3 +77,21 @@ def test_clean_inside_the_aggregate_matches(enriched):
     separate = clean_feature_table(consumer_features(enriched, "2024-01-01"))
     assert fused.dtypes == separate.dtypes
     assert sorted(fused.collect()) == sorted(separate.collect())
+
+
+def test_favourites_carry_their_units(enriched):
+    got = {(r.consumer_id, r.feature): (r.value, r.quantity_volume) for r in favourites_with_volume(enriched).collect()}
+    assert got["c1", "favourite_metal"] == ("1", 3)
+    assert got["c2", "favourite_metal"] == ("10", 1)  # a tie with metal 3
+    assert got["c8", "favourite_day_of_week"] == ("5", 0)
+    assert ("c8", "favourite_metal") not in got
+    place = {"favourite_day_of_week": 9, "favourite_metal": 10, "favourite_store_type": 11}
+    expected = {(c, f): str(row[i]) for c, row in EDGE_FEATURES.items() for f, i in place.items() if row[i] is not None}
+    assert {k: v[0] for k, v in got.items()} == expected
+
+
+def test_further_feature_tables(spark):
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "consumer_id string, x int")
+    second = spark.createDataFrame([("b", 3), (None, 4), ("c", None)], "consumer_id string, y int")
+    assert sorted(map(tuple, join_features([first, second]).collect())) == [("a", 1, None), ("b", 2, 3), ("c", None, None)]
+    assert join_features([first]).count() == 2
