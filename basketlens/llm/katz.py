@@ -1,13 +1,12 @@
 """Score texts with a Katz backoff model of word pairs.
 
-The most frequent words, up to 65,535 with the end of a text, are classes of their own, all others share one.
-A class follows another with its Good-Turing discounted share of what followed there in training, or else,
-by the weight that the discounts leave, with its overall share.  A rare word then has its share among rare
-words.  All probabilities after a history add up to one, with a single place for unseen words.
-
-The tables of classes and of the most frequent pairs are small by construction and go to all tasks.  Counts of
-rare words and of other pairs grow with the corpus: they stay in Spark, dealt out over parts by word or pair,
-and what a text needs of a part is looked up there.
+A word follows another with its Good-Turing discounted share of what followed there in training, or else, by the
+weight that the discounts leave, with its overall share.  All probabilities after a history add up to one, with a
+single place for unseen words.
+
+Counts of words and pairs grow with the corpus: they stay in Spark, dealt out over parts by word or pair, and what
+a text needs of a part is looked up there.  The most frequent words and pairs are known to all tasks besides, which
+saves most of the looking up and changes no result.
 """
 
 from __future__ import annotations
@@ -19,14 +18,14 @@ from itertools import chain, count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.words import codes, utf8
 from basketlens.session import work_path
 
+#: So many words and pairs at most are known to all tasks.
 HEAD = 65_535
-#: So many pairs at most are known to all tasks.
 FREQUENT_PAIRS = 1 << 18
 END = b""
 #: Pairs seen up to this often are discounted.
@@ -56,24 +55,30 @@ def _in_parts(batches: Iterator[pd.DataFrame], most: int = 1 << 22) -> Iterator[
             yield part
 
 
-def _added_up(counted: Iterator[tuple[np.ndarray, np.ndarray]], name: str, most: int = 1 << 20) -> Iterator[pd.DataFrame]:
-    """Add up the counts of equal items before they leave a task, which holds about ``most`` of them at a time."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+def _added_up(counted: Iterator[tuple[np.ndarray, ...]], names: list[str], most: int = 1 << 20) -> Iterator[pd.DataFrame]:
+    """Add up the counts of equal items before they leave a task, which holds about ``most`` of them at a time.
+
+    Each of ``counted`` has keys of items, their counts, and the columns ``names`` that belong to them.
+    """
+    held: list[tuple[np.ndarray, ...]] = []
+
+    def total() -> tuple[np.ndarray, ...]:
+        keys, n, *columns = (np.concatenate(c) for c in zip(*held))
+        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        return keys, np.bincount(place, n).astype(np.int64), *(c[first] for c in columns)
 
-    def total() -> tuple[np.ndarray, np.ndarray]:
-        items, place = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
-        return items, np.bincount(place, np.concatenate([h[1] for h in held])).astype(np.int64)
+    def rows(found: tuple[np.ndarray, ...]) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(names, found[2:])) | {"n": found[1]})
 
     for each in counted:
         held.append(each)
         if sum(len(h[0]) for h in held) > most:
             held = [total()]
             if len(held[0][0]) > most // 2:
-                yield pd.DataFrame({name: held[0][0].astype(np.int64), "n": held[0][1]})
+                yield rows(held[0])
                 held = []
     if held:
-        items, n = total()
-        yield pd.DataFrame({name: items.astype(np.int64), "n": n})
+        yield rows(total())
 
 
 def _levels(counts: DataFrame) -> pd.DataFrame:
@@ -102,41 +107,55 @@ def discounts(kinds: dict[int, int]) -> np.ndarray:
 
 
 @dataclass
-class Classes:
-    """Classes by hash, with their counts; class 0 is all rare words."""
+class Common:
+    """The most frequent words by hash, with their counts and backoff weights (log10), and totals of all words."""
 
     hashes: np.ndarray
     counts: np.ndarray
+    weights: np.ndarray
     total: int
     kinds: int
 
-    def of(self, hashes: np.ndarray) -> np.ndarray:
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        """The numbers of frequent words from 0, which take less room, and the hashes of others."""
+        found = hashes.view(np.int64)
         if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64)
+            return found
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at + 1, 0)
-
-    @property
-    def shares(self) -> np.ndarray:
-        """Overall share of each class; one more rare word is assumed, for unseen ones."""
-        return (self.counts + np.r_[1, np.zeros(len(self.counts) - 1)]) / (self.total + 1)
+        return np.where(self.hashes[at] == hashes, at, found)
 
 
-def _pairs(texts: list[bytes], classes: Classes) -> tuple[np.ndarray, ...]:
+def _pairs(texts: list[bytes], common: Common) -> tuple[np.ndarray, ...]:
+    """Id of each token and of the one before, and the text it is in."""
     hashes, at, text = _tokens(texts)
-    now = classes.of(hashes)[at]
+    now = common.ids(hashes)[at]
     before = np.r_[0, now[:-1]]
     first = np.r_[True, text[1:] != text[:-1]]
-    before[first] = classes.of(codes([END]))[0]  # a text begins where another ended
-    return hashes, at, text, now, before
+    before[first] = common.ids(codes([END]))[0]  # a text begins where another ended
+    return now, before, text
+
+
+def pair_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for both ids, as ``_pair_key`` has it in Spark."""
+    word = word.view(np.uint64)
+    return history ^ (word << np.uint64(32) | word >> np.uint64(32)).view(np.int64)
+
+
+def _pair_key() -> Column:
+    return F.col("history").bitwiseXOR(F.shiftleft("word", 32).bitwiseOR(F.shiftrightunsigned("word", 32)))
+
+
+def _with_word(df: DataFrame, table: DataFrame, key: str, common: int) -> DataFrame:
+    """Join ``table`` by the id in ``key``; the many rows of the ``common`` words stay where they are."""
+    often = F.col(key).between(0, common - 1)
+    return df.where(often).join(F.broadcast(table.where(often)), key).unionByName(df.where(~often).join(table.where(~often), key))
 
 
 @dataclass
 class Model:
-    """``words``: hash and n.  ``pairs``: pair (history << 16 | class) and gain, what having been seen adds to log10.  ``frequent``: the most frequent of them."""
+    """``words``: id, n and weight (log10 of the backoff weight after it).  ``pairs``: pair (key of both ids) and gain, what having been seen adds to log10.  ``frequent``: the most frequent of them."""
 
-    classes: Classes
-    backoff: np.ndarray
+    common: Common
     words: DataFrame
     pairs: DataFrame
     frequent: pd.DataFrame
@@ -149,48 +168,46 @@ def train(docs: DataFrame, text: str = "text") -> Model:
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = (_tokens(list(batch["text"])) for batch in _in_parts(batches))
-        return _added_up(((hashes.view(np.int64), np.bincount(at, minlength=len(hashes))) for hashes, at, _ in found), "hash")
+        return _added_up(((hashes, np.bincount(at, minlength=len(hashes)), hashes.view(np.int64)) for hashes, at, _ in found), ["hash"])
 
     words = _stored(texts.mapInPandas(count_words, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")))
     levels = _levels(words)
     total, kinds = int(levels["n"].sum()), int(levels["rows"].sum())
-    end = int(codes([END]).view(np.int64)[0])
-    head = words.where((F.col("n") >= _least_count(levels, HEAD - 1)) | (F.col("hash") == end)).toPandas()
-    head = head.assign(hash=head["hash"].to_numpy(np.int64).view(np.uint64)).sort_values("hash")
-    counts = np.r_[total - head["n"].sum(), head["n"].to_numpy(np.int64)].astype(np.int64)
-    classes = Classes(head["hash"].to_numpy(np.uint64), counts, total, kinds)
-    shared = spark.sparkContext.broadcast(classes)
+    often = (F.col("n") >= _least_count(levels, HEAD - 1)) | (F.col("hash") == int(codes([END]).view(np.int64)[0]))
+    head = words.where(often).toPandas()
+    head = head.assign(hash=head["hash"].to_numpy(np.int64).view(np.uint64)).sort_values("hash", ignore_index=True)
+    common = Common(head["hash"].to_numpy(np.uint64), head["n"].to_numpy(np.int64), np.zeros(len(head)), total, kinds)
+    shared = spark.sparkContext.broadcast(common)
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = (_pairs(list(batch["text"]), shared.value)[3:] for batch in _in_parts(batches))
-        return _added_up((np.unique((before << 16 | now).astype(np.uint32), return_counts=True) for now, before in found), "pair")
+        found = (_pairs(list(batch["text"]), shared.value) for batch in _in_parts(batches))
+        return _added_up(((pair_keys(before, now), np.ones(len(now), np.int64), before, now) for now, before, _ in found), ["history", "word"])
 
-    pairs = _stored(texts.mapInPandas(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
+    pairs = texts.mapInPandas(count_pairs, "history long, word long, n long")
+    pairs = _stored(pairs.groupBy("history", "word").agg(F.sum("n").alias("n")))
     levels = _levels(pairs)
     factors = discounts(dict(zip(levels["least"], levels["rows"])))  # counts up to 6 are levels of their own
+    factor = F.get(F.array(*map(F.lit, factors.tolist())), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
+    factor = F.coalesce(factor, F.lit(1.0))
 
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value
-        for batch in batches:
-            pair, n = batch["pair"].to_numpy(), batch["n"].to_numpy()
-            seen = n * np.where(n <= DISCOUNTED, factors[np.minimum(n, DISCOUNTED)], 1.0) / known.counts[pair >> 16]
-            yield pd.DataFrame({"pair": pair, "n": n, "history": pair >> 16, "seen": seen, "share": known.shares[pair & 0xFFFF]})
+    numbered = spark.createDataFrame(head[["n"]].assign(word=range(len(head)))[["word", "n"]], "word long, word_n long")
+    counts = numbered.union(words.where(~often).select("hash", "n"))
+    # every word is followed by another or by the end of its text, so a history's pairs add up to its count
+    after = _with_word(pairs, counts, "word", len(head)).groupBy(F.col("history").alias("id"))
+    after = after.agg(F.sum("n").alias("n"), F.sum("word_n").alias("follow"), F.sum((1 - factor) * F.col("n")).alias("left"))
+    weight = F.log10(F.greatest(F.col("left") / F.col("n"), F.lit(1e-12)) * (total + 1) / (total + 1 - F.col("follow")))
+    weighed = _stored(after.select("id", "n", weight.alias("weight")))
+    common.weights = weighed.where(F.col("id").between(0, len(head) - 1)).toPandas().sort_values("id")["weight"].to_numpy(float)
 
-    weighed = pairs.mapInPandas(weigh, "pair long, n long, history long, seen double, share double")
-    left = weighed.groupBy("history").agg(F.sum("seen").alias("seen"), F.sum("share").alias("share")).toPandas()  # a row per class at most
-    backoff, scale = np.ones(len(counts)), np.ones(len(counts))
-    backoff[left["history"]] = np.maximum(1 - left["seen"], 1e-12) / np.maximum(1 - left["share"], 1e-12)
-    scale[left["history"]] = np.where(left["share"] < 1 - 1e-12, 1, 1 / left["seen"])  # no class is left for the rest
-    weights = spark.sparkContext.broadcast(np.log10(backoff / scale))
+    histories = weighed.select(F.col("id").alias("history"), F.col("n").alias("history_n"), "weight")
+    gain = F.log10(factor * F.col("n") / F.col("history_n")) - F.col("weight") - F.log10(F.col("word_n") / (total + 1))
 
-    def gain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            gained = np.log10(batch["seen"]) - weights.value[batch["history"]] - np.log10(batch["share"])
-            yield pd.DataFrame({"pair": batch["pair"], "n": batch["n"], "gain": gained})
+    def gains(pairs: DataFrame) -> DataFrame:
+        known = _with_word(_with_word(pairs, counts, "word", len(head)), histories, "history", len(head))
+        return known.select(_pair_key().alias("pair"), gain.alias("gain"))
 
-    gains = weighed.mapInPandas(gain, "pair long, n long, gain double")
-    frequent = gains.where(F.col("n") >= _least_count(levels, FREQUENT_PAIRS)).select("pair", "gain").toPandas()
-    return Model(classes, backoff, words, gains.drop("n"), frequent.sort_values("pair"))
+    frequent = gains(pairs.where(F.col("n") >= _least_count(levels, FREQUENT_PAIRS))).toPandas()
+    return Model(common, weighed, gains(pairs), frequent.sort_values("pair"))
 
 
 #: What is added up for each text.
@@ -204,44 +221,48 @@ def score(docs: DataFrame, model: Model, text: str = "text", keep: tuple[str, ..
     0.1 added to each count.  Null texts count as empty.  One row per row of ``docs``.
     """
     spark = docs.sparkSession
-    known = model.classes
-    frequent = model.frequent["pair"].to_numpy(np.uint32), np.r_[model.frequent["gain"].to_numpy(float), 0.0]
-    shared = spark.sparkContext.broadcast((known, np.log10(model.backoff), *frequent))
+    known = model.common
+    frequent = model.frequent["pair"].to_numpy(np.int64), np.r_[model.frequent["gain"].to_numpy(float), 0.0]
+    shared = spark.sparkContext.broadcast((known, *frequent))
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1  # odd, so that both words of a pair count
     whole = known.total + ADDED * (known.kinds + 1)
-    among_rare = int(known.counts[0]) + ADDED * (max(0, known.kinds - len(known.hashes)) + 1)
     sums, words, others = range(3)  # kinds of rows: sums of texts, words, pairs
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Sums over what all tasks know, and for each part the items that a block of texts looks up there."""
-        classes, backoff, pairs, gains = shared.value
-        shares, base = np.log10(classes.shares), np.log10((classes.counts + ADDED) / whole)
-        base[0] = 0
+        common, pairs, gains = shared.value
+        size = len(common.hashes)
+        base = np.r_[np.log10((common.counts + ADDED) / whole), 0.0]
+        # each word of a text and its end is a history once, too
+        alone = np.r_[np.log10(common.counts / (common.total + 1)) + common.weights, 0.0]
         for batch in _in_parts(batches):
             keys = batch["key"].to_numpy()
-            hashes, at, owner, now, before = _pairs(list(batch["text"]), classes)
-            pair = (before << 16 | now).astype(np.uint32)
+            now, before, owner = _pairs(list(batch["text"]), common)
+            rare = (now < 0) | (now >= size)
+            word = np.where(rare, size, now)
+            pair = pair_keys(before, now)
             place = np.searchsorted(pairs, pair)
-            place[np.r_[pairs, np.uint32(0)][place] != pair] = len(pairs)  # whose gain is 0
+            place[np.r_[pairs, 0][place] != pair] = len(pairs)  # whose gain is 0
             total = lambda values: np.bincount(owner, values, minlength=len(keys)).astype(float)
-            block, rare, other = int(batch["row"].iloc[0]), now == 0, place == len(pairs)
-            found = np.stack([total(None), total(now > 0), total(base[now]), total(backoff[before] + shares[now] + gains[place])], axis=1)
+            block, other = int(batch["row"].iloc[0]), place == len(pairs)
+            found = np.stack([total(None), total(~rare), total(base[word]), total(alone[word] + gains[place])], axis=1)
             rows = [(block % parts, block, sums, keys.tobytes(), found.tobytes())]
-            for kind, texts, items in ((words, owner[rare], hashes.view(np.int64)[at[rare]]), (others, owner[other], pair[other].astype(np.int64))):
+            for kind, texts, items in ((words, owner[rare], now[rare]), (others, owner[other], pair[other])):
                 part = items % parts
                 order = np.argsort(part, kind="stable")
                 ends = np.r_[np.cumsum(np.bincount(part, minlength=parts)), 0]
                 for number in np.unique(part):
-                    own = order[ends[number - 1] : ends[number]]
-                    rows.append((int(number), block, kind, texts[own].astype(np.uint32).tobytes(), items[own].tobytes()))
+                    at = order[ends[number - 1] : ends[number]]
+                    rows.append((int(number), block, kind, texts[at].astype(np.uint32).tobytes(), items[at].tobytes()))
             yield pd.DataFrame(rows, columns=["part", "block", "kind", "texts", "items"])
 
     def look_up(asked: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        """The rows of ``asked`` with counts in place of words and gains in place of pairs, 0 where there is none."""
+        """The rows of ``asked`` with counts and weights in place of words and gains in place of pairs, 0 where there is none."""
         values = asked["items"].copy()
         for kind in (words, others):
             own = table[table["kind"] == kind].sort_values("item")
-            items, value = np.r_[own["item"].to_numpy(np.int64), 0], np.r_[own["value"].to_numpy(float), 0.0]
+            columns = ["value", "weight"] if kind == words else ["value"]
+            items, value = np.r_[own["item"].to_numpy(np.int64), 0], np.r_[own[columns].to_numpy(float), np.zeros((1, len(columns)))]
             mine = asked["kind"] == kind
             wanted = np.frombuffer(b"".join(asked["items"][mine]), np.int64)
             place = np.searchsorted(items[:-1], wanted)
@@ -258,17 +279,18 @@ def score(docs: DataFrame, model: Model, text: str = "text", keep: tuple[str, ..
             owner, value = np.frombuffer(of[kind][0], np.uint32), of[kind][1]
             total = lambda values: np.bincount(owner, values, minlength=len(keys))
             if kind == words:
-                found[:, 1] += total(value > 0)
-                found[:, 2] += total(np.log10((value + ADDED) / whole))
-                value = np.log10((value + ADDED) / among_rare)
+                n, weight = value.reshape(-1, 2).T
+                found[:, 1] += total(n > 0)
+                found[:, 2] += total(np.log10((n + ADDED) / whole))
+                value = np.log10(np.maximum(n, 1) / (known.total + 1)) + weight  # unseen words have the place of one
             found[:, 3] += total(value)
         return pd.DataFrame(found, columns=SUMS).assign(key=keys)
 
     key = F.xxhash64(utf8(text))
     texts = docs.select(key.alias("key"), utf8(text).alias("text"), F.monotonically_increasing_id().alias("row"))
     asked = texts.mapInPandas(read, "part int, block long, kind int, texts binary, items binary")
-    table = model.words.select(F.lit(words).alias("kind"), F.col("hash").alias("item"), F.col("n").cast("double").alias("value"))
-    table = table.union(model.pairs.select(F.lit(others), "pair", "gain")).withColumn("part", F.pmod("item", F.lit(parts)).cast("int"))
+    table = model.words.select(F.lit(words).alias("kind"), F.col("id").alias("item"), F.col("n").cast("double").alias("value"), "weight")
+    table = table.union(model.pairs.select(F.lit(others), "pair", "gain", F.lit(0.0))).withColumn("part", F.pmod("item", F.lit(parts)).cast("int"))
     answers = asked.groupBy("part").cogroup(table.groupBy("part")).applyInPandas(look_up, "block long, kind int, texts binary, items binary")
     each = answers.groupBy("block").applyInPandas(add_up, ", ".join(f"{c} double" for c in SUMS) + ", key long")
     each = each.groupBy(F.col("key").alias("_key")).agg(F.struct(*[F.max(c).alias(c) for c in SUMS]).alias("sums"))  # equal texts have equal sums

@@ -4,10 +4,10 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from basketlens.llm import katz
-from basketlens.llm.words import codes
 
 DRAW = random.Random(4)
 WORDS = [f"w{i}" for i in range(60)]
@@ -20,6 +20,11 @@ def _text(n):
     return " ".join(out)
 
 
+def _steps(text):
+    tokens = ["", *(text or "").lower().split(), ""]
+    return list(zip(tokens, tokens[1:]))
+
+
 @pytest.mark.parametrize("head, frequent", [(65_535, 1 << 18), (65_535, 30), (20, 30)])
 def test_scores(spark, monkeypatch, head, frequent):
     monkeypatch.setattr(katz, "HEAD", head)
@@ -40,18 +45,31 @@ def test_scores(spark, monkeypatch, head, frequent):
         assert row.score < 0
     scores = {r.doc_id: r for r in rows}
     assert scores[5].score == pytest.approx(scores[6].score)
-    if head > 60:
-        assert all(scores[i].score > scores[i].base_score for i in (0, 1))
-    gains = {r["pair"]: r["gain"] for r in model.pairs.collect()}
-    shares = model.classes.shares
-    if head > 60:
-        for row in rows[:3]:
-            kind = model.classes.of(codes([w.encode() for w in ["", *(fresh[row.doc_id] or "").split(), ""]]))
-            steps = [math.log10(model.backoff[h] * shares[k]) + gains.get(h << 16 | k, 0.0) for h, k in zip(kind[:-1].tolist(), kind[1:].tolist())]
-            assert row.score == pytest.approx(sum(steps)) or 0 in kind
-    for history in range(len(shares)):
-        chances = [shares[k] * model.backoff[history] * 10 ** gains.get(history << 16 | k, 0.0) for k in range(len(shares))]
-        assert sum(chances) == pytest.approx(1, abs=1e-6) or model.classes.counts[history] == 0
+    assert all(scores[i].score > scores[i].base_score for i in (0, 1))
+    pairs = Counter(p for t in train for p in _steps(t))
+    factors = katz.discounts(Counter(pairs.values()))
+    shares = {w: n / (total + 1) for w, n in counts.items()}
+    backoff = {}
+    for history in counts:
+        after = {w: n for (h, w), n in pairs.items() if h == history}
+        left = sum(n * (1 - factors[n]) for n in after.values() if n <= katz.DISCOUNTED) / counts[history]
+        backoff[history] = max(left, 1e-12) / (1 - sum(shares[w] for w in after))
+
+    def chance(history, word):
+        if n := pairs[history, word]:
+            return n * (factors[n] if n <= katz.DISCOUNTED else 1) / counts[history]
+        return backoff.get(history, 1) * shares.get(word, 1 / (total + 1))
+
+    for row in rows:  # however many words and pairs are known to all tasks
+        assert row.score == pytest.approx(sum(math.log10(chance(*p)) for p in _steps(fresh[row.doc_id])))
+    words = {r["id"]: (r["n"] / (total + 1), 10 ** r["weight"]) for r in model.words.collect()}
+    gains = {r["pair"]: 10 ** r["gain"] for r in model.pairs.collect()}
+    assert len(words) == kinds and len(gains) == len(pairs)
+    ids = np.array(list(words))
+    for history in ids:
+        keys = katz.pair_keys(np.full(len(ids), history), ids).tolist()
+        seen = sum(words[w][0] * gains.get(k, 1) for w, k in zip(ids.tolist(), keys))
+        assert words[history][1] * (seen + 1 / (total + 1)) == pytest.approx(1, abs=1e-6)
 
 
 def test_good_turing():
