@@ -1,8 +1,10 @@
 """Find licence notices and name their families.
 
-A logistic regression over words and word pairs tells for each paragraph which family its wording is typical
-of, or none.  It is trained on the notices below, whole and in disguises, against paragraphs of the corpus.
-A prediction counts only if the paragraph also holds most of the word pairs of one of the family's notices.
+A logistic regression for each family tells from words and word pairs whether a stretch of a paragraph holds one
+of its notices.  It is trained on the notices below, whole and in disguises, alone and side by side, against text
+of the corpus.  A prediction counts only if the stretch also holds most of the word pairs of one of the family's
+notices, and not only those that another notice there accounts for.  Paragraphs end at lines without words, so
+notices may be wrapped and stand in comments.
 """
 
 from __future__ import annotations
@@ -32,87 +34,135 @@ NOTICES = {
     "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "licensed under the Mozilla Public License, version 2.0"],
 }
-FEATURES = 1 << 16
-#: Longer paragraphs are judged in windows of so many words that overlap by half.
+#: Longer paragraphs are judged in windows of so many words that overlap by half, which no notice exceeds.
 WINDOW = 60
-#: Share of a notice's word pairs that confirms a prediction, and paragraphs drawn as counterexamples.
+#: Share of a notice's word pairs that confirms a prediction, and paragraphs drawn for counterexamples.
 CONFIRMED, DRAWN = 0.7, 4000
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
+#: Marks of comments that are words, and hyphens at which a line was wrapped.
+_MARK = re.compile(r"^[^\w\n]*(?:dnl|rem)\b", re.MULTILINE)
+_WRAPPED = re.compile(r"(?<=\w)-[ \t\r]*\n[^\w\n]*(?=\w)")
 
-def _windows(text: str) -> Iterator[list[str]]:
-    for paragraph in text.lower().split("\n"):
-        words = _WORD.findall(paragraph)
-        for start in range(0, max(1, len(words) - WINDOW // 2), WINDOW // 2):
-            if words:
-                yield words[start : start + WINDOW]
 
+def _paragraphs(text: str) -> Iterator[list[str]]:
+    """The words of each paragraph."""
+    words: list[str] = []
+    for line in _WRAPPED.sub("-", _MARK.sub("", text.lower())).split("\n"):
+        if found := _WORD.findall(line):
+            words += found
+        elif words:
+            yield words
+            words = []
+    if words:
+        yield words
 
-def _hashed(numbers: np.ndarray) -> np.ndarray:
-    return ((numbers * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64)
 
-
-def _features(windows: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words and word pairs, and the window of each, in order."""
-    owner = np.repeat(np.arange(len(windows)), [len(w) for w in windows])
-    words = codes([x.encode() for w in windows for x in w])
+def _features(stretches: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of words and word pairs, and the stretch of each."""
+    owner = np.repeat(np.arange(len(stretches)), [len(w) for w in stretches])
+    words = codes([x.encode() for w in stretches for x in w])
     pair = owner[1:] == owner[:-1]
     pairs = words[:-1][pair] * np.uint64(3) + words[1:][pair]
-    owners = np.r_[owner, owner[1:][pair]]
-    order = np.argsort(owners, kind="stable")
-    return np.r_[_hashed(words), _hashed(pairs)][order], owners[order]
+    return np.r_[words, pairs], np.r_[owner, owner[1:][pair]]
+
+
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
+
+
+def _known(features: np.ndarray, stretches: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``features`` of what the stretches hold of them, and the stretch of each."""
+    found, owner = _features(stretches)
+    place = np.minimum(np.searchsorted(features, found), len(features) - 1)
+    held = features[place] == found
+    return place[held], owner[held]
 
 
 @dataclass
 class Classifier:
-    weights: np.ndarray  # features by families, the last of which is unknown
+    features: np.ndarray  # codes of the words and word pairs of all notices, sorted; others tell nothing
+    weights: np.ndarray  # features by families
+    bias: np.ndarray
     least: float  # probability from which a family is named
 
-    def probabilities(self, windows: list[list[str]]) -> np.ndarray:
-        return self.chances(*_features(windows))
-
-    def chances(self, feature: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        sizes = np.bincount(owner)
-        scores = np.add.reduceat(self.weights[feature], np.cumsum(sizes) - sizes, axis=0) / np.sqrt(sizes)[:, None]
-        chance = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return chance / chance.sum(axis=1, keepdims=True)
+    def sums(self, stretches: list[list[str]]) -> np.ndarray:
+        """Summed weights of each stretch: a notice counts as much among other words as alone."""
+        place, owner = _known(self.features, stretches)
+        return np.stack([np.bincount(owner, w, minlength=len(stretches)) for w in self.weights[place].T], axis=1)
+
+    def chances(self, sums: np.ndarray) -> np.ndarray:
+        """Probability of each family, whichever others there are."""
+        return _logistic(sums + self.bias)
+
+    def windows(self, text: str, most: int = 2000) -> Iterator[tuple[list[str], np.ndarray]]:
+        """Probabilities for windows in which some family is named, after their words and as many around as make cut notices whole."""
+        half = WINDOW // 2
+        starts = [(words, at) for words in _paragraphs(text) for at in range(0, len(words), half)]
+        for first in range(0, len(starts), most):
+            part = starts[first : first + most + 1]
+            # each half is summed up once for both of its windows, with the pair that leads on to the next half
+            sums = self.sums([words[at : at + half + 1] for words, at in part])
+            on = np.flatnonzero([at + half < len(words) for words, at in part[:most]])
+            both = sums[:most].copy()
+            both[on] += sums[on + 1]
+            chances = self.chances(both)
+            for i in np.flatnonzero(chances.max(axis=1) >= self.least):
+                words, at = part[i]
+                yield words[max(0, at - half) : at + WINDOW + half], chances[i]
 
 
 def train(docs: DataFrame, text: str = "text", seed: int = 11) -> Classifier:
-    """Fit on disguised notices and on about 4,000 paragraphs of the corpus that hold no notice.
+    """Fit on disguised notices and on the beginnings of about 4,000 paragraphs of the corpus that hold no notice.
 
-    The paragraphs are drawn by hash from all different ones; the model is small and fitted on the driver.
+    The paragraphs are drawn by hash; the model is small and fitted on the driver.
     """
+    parts = docs.select(F.explode(F.split(text, r"\n[^\w\n]*\n")).alias("part")).where(F.length("part") >= 20)
+    drawn = parts.select(F.substring("part", 1, 2000).alias("part")).orderBy(F.xxhash64("part")).limit(DRAWN)
+    return fit(drawn.toPandas()["part"].tolist(), seed)
+
+
+def fit(texts: list[str], seed: int = 11) -> Classifier:
+    """Fit on disguised notices, and as counterexamples on those of the texts that hold none."""
     random = np.random.default_rng(seed)
-    lines = docs.select(F.explode(F.split(text, "\n")).alias("line")).where(F.length("line").between(20, 2000))
-    drawn = lines.orderBy(F.xxhash64("line")).limit(DRAWN).toPandas()["line"]
-    others = [w for line in drawn for w in _windows(line) if not any(_likeness(w, f) >= 0.5 for f in NOTICES)]
-    others = others or [["nothing", "here"]]
-    windows, labels = list(others), [len(NOTICES)] * len(others)
-    for i, notices in enumerate(NOTICES.values()):
-        for notice in notices:
-            words = _WORD.findall(notice.lower())
-            for _ in range(60):
-                kept = [w for w in words if random.random() > 0.05]
-                around = others[random.integers(len(others))][: random.integers(0, 12)]
-                windows.append([*around, *kept] if random.random() < 0.5 else [*kept, *around])
-                labels.append(i)
-    y = np.eye(len(NOTICES) + 1)[labels]
-    feature, owner = _features(windows)
-    scale = 1 / np.sqrt(np.bincount(owner))
-    found = Classifier(np.zeros((FEATURES, y.shape[1])), 0.5)
-    past = np.full_like(found.weights, 1e-6)
-    held = random.random(len(windows)) < 0.2
-    for _ in range(60):  # AdaGrad over all examples
-        wrong = (found.chances(feature, owner) - y) * (scale * ~held)[:, None]
-        slope = 1e-4 * found.weights
-        np.add.at(slope, feature, wrong[owner])
-        past += slope**2
-        found.weights -= 0.5 * slope / np.sqrt(past)
-    chance = found.chances(feature, owner)[:, :-1].max(axis=1)
-    clean = chance[held & (y[:, -1] == 1)]
-    found.least = float(np.clip(np.quantile(clean, 0.999) if len(clean) else 0.5, 0.5, 0.95))
-    return found
+    plain = [w for text in texts for w in _paragraphs(text) if not any(_likeness(w, f) >= 0.5 for f in NOTICES)]
+    others = [w[at : at + size] for w in plain for at, size in [(0, WINDOW // 3), (WINDOW // 3, WINDOW)] if w[at:]]
+    others = [others[i] for i in random.permutation(len(others))[:DRAWN]] or [["nothing", "here"]]
+
+    def filled(notices: list[list[str]], size: int) -> list[str]:
+        """The notices among words of other texts, ``size`` words or more in all."""
+        parts, left = list(notices), size - sum(map(len, notices))
+        while left > 0:
+            line = others[random.integers(len(others))][:left]
+            parts.insert(random.integers(len(parts) + 1), line)
+            left -= len(line)
+        return [word for part in parts for word in part]
+
+    stretches = others + [filled([], WINDOW) for _ in range(DRAWN // 2)]
+    labels = [[] for _ in stretches]
+    wordings = [(i, _WORD.findall(notice.lower())) for i, notices in enumerate(NOTICES.values()) for notice in notices]
+    for i, words in wordings * 120:
+        held = [(i, words)]
+        if random.random() < 0.4:
+            held.append(wordings[random.integers(len(wordings))])
+        kept = [[w for w in notice if random.random() > 0.05] for _, notice in held]
+        stretches.append(filled(kept, random.integers(WINDOW + 1)))
+        labels.append([i for i, _ in held])
+    y = np.zeros((len(stretches), len(NOTICES)))
+    for row, own in zip(y, labels):
+        row[own] = 1
+    features = np.unique(_features([words for _, words in wordings])[0])
+    place, owner = _known(features, stretches)
+    held = np.zeros((len(stretches), len(features) + 1))
+    np.add.at(held, (owner, place), 1)
+    held[:, -1] = 1  # for the bias
+    weights, slopes, squares = np.zeros((3, len(features) + 1, len(NOTICES)))
+    for step in range(1, 401):  # Adam over all examples
+        slope = held.T @ (_logistic(held @ weights) - y) + 0.1 * weights
+        slopes += 0.1 * (slope - slopes)
+        squares += 0.01 * (slope**2 - squares)
+        weights -= 0.05 * slopes / (1 - 0.9**step) / (np.sqrt(squares / (1 - 0.99**step)) + 1e-6)
+    return Classifier(features, weights[:-1], weights[-1], 0.5)
 
 
 def _pairs(words: list[str]) -> set[tuple[str, str]]:
@@ -125,6 +175,21 @@ def _likeness(window: list[str], family: str) -> float:
     return max(len(own & pairs) / len(pairs) for pairs in _TEMPLATES[family])
 
 
+def _confirmed(window: list[str]) -> set[str]:
+    """Families whose notices the window holds.
+
+    Notices differ by few words, such as a version: what the most alike accounts for is no sign of another.
+    """
+    own, found, known = _pairs(window), set(), set()
+    alike = [(len(own & pairs) / len(pairs), family, pairs) for family, notices in _TEMPLATES.items() for pairs in notices]
+    for share, family, pairs in sorted(alike, key=lambda a: -a[0]):
+        rest = pairs - known
+        if share >= CONFIRMED and (family in found or len(own & rest) >= CONFIRMED * len(rest) > 0):
+            found.add(family)
+            known |= pairs
+    return found
+
+
 _TEMPLATES = {family: [_pairs(_WORD.findall(n.lower())) for n in notices] for family, notices in NOTICES.items()}
 
 
@@ -137,15 +202,13 @@ def scan(docs: DataFrame, classifier: Classifier, doc_id: str = "doc_id", text:
 
     @F.pandas_udf("licenses array<string>, unconfirmed array<string>")
     def find(texts: pd.Series) -> pd.DataFrame:
-        model, names, out = shared.value, list(NOTICES), []
+        model, names, out = shared.value, np.array(list(NOTICES)), []
         for content in texts:
-            windows, sure, unsure = list(_windows(content)), set(), set()
-            for at in range(0, len(windows), 2000):
-                part = windows[at : at + 2000]
-                chance = model.probabilities(part)[:, :-1]
-                for i in np.flatnonzero(chance.max(axis=1) >= model.least):
-                    family = names[chance[i].argmax()]
-                    (sure if _likeness(part[i], family) >= CONFIRMED else unsure).add(family)
+            sure, unsure = set(), set()
+            for window, chances in model.windows(content):
+                named = set(names[chances >= model.least].tolist())
+                sure |= named & _confirmed(window)
+                unsure |= {family for family in named if _likeness(window, family) < CONFIRMED}
             out.append((sorted(sure), sorted(unsure - sure)))
         return pd.DataFrame(out, columns=["licenses", "unconfirmed"])
 

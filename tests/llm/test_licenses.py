@@ -1,6 +1,7 @@
 """Notices in all wordings are named, and ordinary text isn't."""
 
 import random
+import textwrap
 
 from basketlens.llm import licenses
 
@@ -23,3 +24,19 @@ def test_notices_and_ordinary_text(spark):
     wrong = {i: (found[i], expected[i]) for i in expected if found[i] != expected[i]}
     assert not wrong
     assert licenses.scan(docs.limit(0), licenses.train(docs.limit(0))).count() == 0
+
+
+def test_wrapped_notices_in_comments(spark):
+    draw = random.Random(2)
+    prose = lambda: " ".join(draw.choices(WORDS, k=draw.randint(5, 80)))
+    rows, expected = [(i, prose()) for i in range(100)], {i: [] for i in range(100)}
+    for family, notices in licenses.NOTICES.items():
+        for notice in notices:
+            for mark in ("", "# ", " * ", "// ", "dnl "):
+                for width in (30, 75):
+                    expected[len(rows)] = [family]
+                    lines = textwrap.wrap(f"{prose()} {notice}. {prose()}", width)
+                    rows.append((len(rows), "\n".join(["int x;", "", *(mark + line for line in lines), "", "int y;"])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in licenses.scan(docs, licenses.train(docs)).collect()}
+    assert not {i: (found[i], expected[i]) for i in expected if found[i] != expected[i]}
