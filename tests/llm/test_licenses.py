@@ -40,3 +40,16 @@ def test_wrapped_notices_in_comments(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r.licenses for r in licenses.scan(docs, licenses.train(docs)).collect()}
     assert not {i: (found[i], expected[i]) for i in expected if found[i] != expected[i]}
+
+
+def test_several_notices_in_a_line(spark):
+    rows, expected = [], {}
+    for first, notices in licenses.NOTICES.items():
+        for second, others in licenses.NOTICES.items():
+            for notice, other in zip(notices, others):
+                expected[len(rows)] = sorted({first, second})
+                rows.append((len(rows), f"{notice}. {other}."))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    plain = spark.createDataFrame([(" ".join(WORDS[i:] + WORDS[:i]),) for i in range(len(WORDS))], "text string")
+    found = {r.doc_id: r.licenses for r in licenses.scan(docs, licenses.train(plain)).collect()}
+    assert not {i: (found[i], expected[i]) for i in expected if found[i] != expected[i]}
