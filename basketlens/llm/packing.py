@@ -10,6 +10,7 @@ pieces to a group, groups cost next to no space.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -64,18 +65,18 @@ def best_fit(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS, overhead: fl
 
 
 def _pieces(longest: int):
+    some_words = re.compile(rb"(?:\s*+\S++){1,%d}+\s*+" % longest)
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = text.split()
-                for number, start in enumerate(range(0, len(words), longest)):
-                    part = words[start : start + longest]
-                    rows.append((doc_id, number, len(part), b" ".join(part)))
+                for number, part in enumerate(some_words.findall(text) if not text.isspace() else []):
+                    rows.append((doc_id, number, len(part.split()), part))
                     if len(rows) == 5000:
-                        yield pd.DataFrame(rows, columns=["doc_id", "piece", "n_words", "words"])
+                        yield pd.DataFrame(rows, columns=["doc_id", "piece", "n_words", "part"])
                         rows = []
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "n_words", "words"])
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "n_words", "part"])
 
     return cut
 
@@ -84,9 +85,9 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lengths: t
     """All words of ``docs``, packed: one row per piece of a document.
 
     Columns: ``doc_id``; ``piece``, from 0 within the document; ``n_words``; ``sequence_id``; ``length``, the
-    sequence's permitted length; ``position``, where in the sequence the piece begins; and ``text``, its words
-    joined by spaces (null without ``with_text``).  A document longer than the greatest length is cut into pieces
-    of that length and a rest.  Null texts and texts without words need no space and have no row.  Repeated rows
+    sequence's permitted length; ``position``, where in the sequence the piece begins; and ``text``, as it
+    stands in the document (null without ``with_text``).  A document longer than the greatest length is cut before
+    words into pieces of that length and a rest, which join to its exact text.  Null texts and texts without words need no space and have no row.  Repeated rows
     and rows with a null doc_id are packed like any other.
     """
     longest = max(lengths)
@@ -94,9 +95,9 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lengths: t
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     groups = 1 + total // (6 * GROUP)
     own = docs.select(F.col(doc_id).cast("string").alias("doc_id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
-    pieces = own.mapInPandas(_pieces(longest), "doc_id string, piece int, n_words int, words binary")
-    words = F.col("words").cast("string") if with_text else F.lit(None).cast("string")
-    pieces = pieces.select(F.pmod(F.xxhash64("doc_id", "piece", "words"), F.lit(groups)).alias("group"), F.col("doc_id").cast("long").alias("doc_id"), "piece", "n_words", words.alias("text"))
+    pieces = own.mapInPandas(_pieces(longest), "doc_id string, piece int, n_words int, part binary")
+    part = F.col("part").cast("string") if with_text else F.lit(None).cast("string")
+    pieces = pieces.select(F.pmod(F.xxhash64("doc_id", "piece", "part"), F.lit(groups)).alias("group"), F.col("doc_id").cast("long").alias("doc_id"), "piece", "n_words", part.alias("text"))
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["n_words", "doc_id", "piece"], ascending=[False, True, True], kind="stable", ignore_index=True)

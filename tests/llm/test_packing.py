@@ -34,8 +34,19 @@ def test_every_word_once(spark):
     words = sorted(w for _, t, _ in rows if t for w in t.split())
     assert sorted(w for r in found for w in r.text.split()) == words
     mine = sorted((r for r in found if r.doc_id == 5), key=lambda r: r.piece)
-    assert " ".join(r.text for r in mine) == texts[5]
+    assert "".join(r.text for r in mine) == texts[5]
     whole = packing.sequences(packed).collect()
     assert sum(r.n_words for r in whole) == len(words) and all(r.n_words <= r.length for r in whole)
     assert all(len(r.text.split()) == r.n_words for r in whole)
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_pieces_join_to_the_exact_text(spark):
+    draw = random.Random(3)
+    gaps = [" ", "  ", "\n", "\n\n    ", "\t", "\r\n", " \n"]
+    texts = ["".join(f"{draw.choice(gaps)}é{draw.randrange(99)}" for _ in range(n)) + draw.choice(gaps) for n in (1, 7, 2047, 2048, 2049, 4096, 9000)]
+    packed = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = sorted(packed.collect(), key=lambda r: r.piece)
+    assert ["".join(r.text for r in rows if r.doc_id == i) for i in range(len(texts))] == texts
+    whole = {r.sequence_id: r.text for r in packing.sequences(packed).collect()}
+    assert all(r.text in whole[r.sequence_id] for r in rows)
