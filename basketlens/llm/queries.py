@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import fertility, katz, language, licenses, minhash, mixing, packing, repeats, simhash, toxicity
+from basketlens.llm import fertility, katz, language, licenses, minhash, mixing, packing, repeats, simhash, toxicity, vector_codes
 from basketlens.llm.words import crc_remainder
 
 
@@ -89,3 +90,14 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence families whose notices each document holds."""
     docs = _documents(spark, data_dir)
     return licenses.scan(docs, licenses.train(docs))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of each embedding, with its error and the errors of its label added up."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    found, books = vector_codes.compress(vectors)
+    found = found.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error")
+    of_label = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(vector_codes.digest_text(books).encode()).hexdigest()
+    joined = found.join(of_label, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
