@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import fertility, katz, language, licenses, minhash, mixing, packing, repeats, simhash, toxicity, vector_codes
+from basketlens.llm import fertility, katz, language, licenses, minhash, mixing, packing, repeats, simhash, token_shards, toxicity, vector_codes
 from basketlens.llm.words import crc_remainder
+from basketlens.session import work_path
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +102,14 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = hashlib.sha256(vector_codes.digest_text(books).encode()).hexdigest()
     joined = found.join(of_label, F.col("label").eqNullSafe(F.col("of")))
     return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in files of token ids, and the crc32 of its ids, as read back from the files.
+
+    The environment variable TOKENIZER_DIR names the folder with the tokenizers' files.
+    """
+    path = work_path(spark, "token_shards")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_shards.write(_documents(spark, data_dir), path, tokenizer, end_id=1, by_word=True)
+    return token_shards.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
