@@ -51,8 +51,7 @@ def toxicity_machine(spark: SparkSession, data_dir: str) -> toxicity.Machine:
     """Machine trained on the labelled documents, but for a fifth of them that is held out."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(crc_remainder("doc_id", 5) != 0)
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = _documents(spark, data_dir).select("doc_id", "text")
-    return toxicity.train(texts.join(labels, "doc_id"))
+    return toxicity.train(labels, texts=_documents(spark, data_dir))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.session import checkpoint
+from basketlens.session import checkpoint, work_path
 
 GAPS = ((0, 0), (0, 1), (1, 0), (1, 1), (0, 2), (2, 0))
 DISCOUNT = 0.8
@@ -28,9 +28,10 @@ LANDMARKS = 384
 #: Texts of either label that are drawn for training, and how many of their words become examples.
 DRAWN = {1: 3000, 0: 9000}
 TOXIC_WORDS, CLEAN_WORDS = 3000, 120_000
+#: Longer words are read in windows of this length, each half over the one before.
 LONGEST = 40
-#: Words whose margins a task remembers.
-KNOWN_WORDS = 100_000
+#: Words whose margins a task remembers, and new ones that it scores at a time.
+KNOWN_WORDS, AT_ONCE = 100_000, 5000
 MARKS = "xqkz*.-_1037"
 #: Sentences end where lines do or after a stop.
 SENTENCE = r"[.!?\n]+"
@@ -40,10 +41,14 @@ _STRIP = ".,;:!?\"'()[]{}<>|#*$%&-_~/\\"
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-cased words without punctuation around them; letters spelled out one by one are joined too."""
+    """Lower-cased words without punctuation around them, long ones in windows; letters spelled out one by one are joined too."""
     text = text.lower()
     found = [w.strip(_STRIP) for w in text.split()]
-    return found + [re.sub(r"[ .*_-]", "", m) for m in _SPACED.findall(text)]
+    found += [re.sub(r"[ .*_-]", "", m) for m in _SPACED.findall(text)]
+    if any(len(w) > LONGEST for w in found):
+        half = LONGEST // 2
+        found = [w[i : i + LONGEST] for w in found for i in range(0, max(1, len(w) - half), half)]
+    return found
 
 
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,9 +99,9 @@ class Machine:
             if len(self.seen) > KNOWN_WORDS:
                 self.seen.clear()
             new = list({w for words in split for w in words if w not in self.seen} | ({""} - self.seen.keys()))
-            for at in range(0, len(new), 20_000):
-                part = new[at : at + 20_000]
-                self.seen.update(zip(part, self.margins([w[:4096] for w in part]).tolist()))
+            for at in range(0, len(new), AT_ONCE):
+                part = new[at : at + AT_ONCE]
+                self.seen.update(zip(part, self.margins(part).tolist()))
             out += [max(map(self.seen.__getitem__, words), default=self.seen[""]) for words in split]
         return np.array(out, float)
 
@@ -148,17 +153,18 @@ def _fit(toxic: list[str], clean: list[str], seed: int = 7) -> Machine:
         out[:, -1] = 1
         return out
 
-    bad, good_words = embed(toxic), draw(clean, 10_000)
+    bad, good_words = embed(toxic), ["", *draw(clean, 10_000)]
     for _ in range(5):
         x = np.r_[bad, embed(good_words)].astype(np.float64)
         y = np.r_[np.ones(len(bad)), -np.ones(len(good_words))]
         cost = np.full(len(y), 20.0)
         cost[:plain] *= 30  # an insult counts more than its disguises
+        cost[len(bad)] *= 30  # the empty word stands for all that resembles no example
         w = _svm(x, y, cost)
         machine = Machine(known, table @ w[:-1], float(w[-1]))
         # clean words that come too near join the examples
         close = np.concatenate([machine.margins(clean[i : i + 50_000]) for i in range(0, len(clean), 50_000)])
-        good_words = list({*good_words, *(clean[i] for i in np.flatnonzero(close > -0.7))})
+        good_words = ["", *({*good_words, *(clean[i] for i in np.flatnonzero(close > -0.7))} - {""})]
     return machine
 
 
@@ -170,24 +176,32 @@ def _evidence(base: float) -> Column:
     return F.when(share > 0.9, bad * F.log(share / base) + rest).otherwise(0.0)
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", doc_id: str = "doc_id") -> Machine:
+def train(labelled: DataFrame, text: str = "text", label: str = "toxic", doc_id: str = "doc_id", texts: DataFrame | None = None) -> Machine:
     """Fit on labelled texts (label 1 or 0): all, or about 3,000 toxic and 9,000 clean ones drawn by hash.
 
-    Rows with a null text or label are left out.  Counts of words are made in Spark; the driver gets the
-    up to 3,000 words that tell toxic texts best, and up to 120,000 clean ones.
+    The texts stand in ``labelled``, or under the same ``doc_id`` in ``texts``, of which only those drawn are
+    then read.  Rows with a null text or label are left out.  Counts of words are made in Spark; the driver
+    gets the up to 3,000 words that tell toxic texts best, and up to 120,000 clean ones.  An empty table gives
+    a machine that calls every text clean; with texts of one label only, there is nothing to learn.
     """
-    rows = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).dropna(subset=["text", "toxic"])
+    own = [F.col(doc_id).alias("id"), F.col(label).cast("int").alias("toxic")]
+    rows = labelled.select(*own, *([] if texts is not None else [F.col(text).alias("text")])).dropna(subset=["toxic", *([] if texts is not None else ["text"])])
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    if not sizes:
+        return Machine(np.zeros(1, np.uint64), np.zeros(1), bias=-1.0)
     if not sizes.get(1) or not sizes.get(0):
         raise ValueError("training needs texts of both labels")
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
     share = F.when(F.col("toxic") == 1, DRAWN[1] / sizes[1]).otherwise(DRAWN[0] / sizes[0])
-    drawn = checkpoint(rows.where(place < share))
+    drawn = rows.where(place < share)
+    if texts is not None:  # the few drawn rows go to the texts, not the texts to them
+        drawn = texts.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).dropna(subset="text").join(F.broadcast(drawn), "id")
+    drawn = checkpoint(drawn.select("id", "text", "toxic"))
 
     @F.pandas_udf("array<string>")
     def pairs(sentences: pd.Series) -> pd.Series:
         split = ([words_of(s) for s in part] for part in sentences)
-        return pd.Series([sorted({f"{before} {w}" for words in part for before, w in zip(["", *words], words) if 0 < len(w) <= LONGEST}) for part in split])
+        return pd.Series([sorted({f"{before} {w}" for words in part for before, w in zip(["", *words], words) if w}) for part in split])
 
     n = {r["toxic"]: r["count"] for r in drawn.groupBy("toxic").count().collect()}
     # what stands after the same word counts once, so sentences that copies share don't add up
@@ -239,11 +253,15 @@ def score(docs: DataFrame, machine: Machine, text: str = "text", doc_id: str = "
 
 
 def drop_toxic(docs: DataFrame, machine: Machine, text: str = "text") -> DataFrame:
-    """``docs`` without the rows that score 0.5 or more."""
-    shared = docs.sparkSession.sparkContext.broadcast(machine)
-
-    @F.pandas_udf("boolean")
-    def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.worst(list(texts)) < shared.value.middle)
+    """``docs`` without the rows that score 0.5 or more; null texts stay.
 
-    return docs.where(clean(F.coalesce(text, F.lit(""))))
+    The hashes of toxic texts are written first, so that whole rows never wait beside the Python workers.
+    """
+    spark = docs.sparkSession
+    path = work_path(spark, "toxic_texts")
+    hashes = lambda column: [F.xxhash64(column).alias("_toxic_a"), F.hash(column).alias("_toxic_b")]
+    scored = score(docs.select(F.lit(None).alias("none"), F.col(text).alias("text")), machine, doc_id="none", keep=("text",))
+    scored.where("score >= 0.5").select(*hashes("text")).distinct().write.parquet(path)
+    toxic = spark.read.parquet(path)
+    ours = [a == toxic[b] for a, b in zip((F.xxhash64(docs[text]), F.hash(docs[text])), toxic.columns)]
+    return docs.join(toxic, ours[0] & ours[1], "left_anti")

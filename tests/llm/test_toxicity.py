@@ -43,6 +43,22 @@ def test_characters_put_in(spark, machine):
     assert _right(spark, machine, _texts(400, 3, put_in)) >= 0.95
 
 
+def test_insults_inside_long_words(spark, machine):
+    rows = [(i, "the river " + "a" * before + "snarkwit" + "a" * 3000, 1) for i, before in enumerate((0, 35, 5000))] + [(9, "a" * 9000, 0)]
+    assert _right(spark, machine, rows) == 1
+
+
+def test_texts_in_a_table_of_their_own(spark):
+    rows = spark.createDataFrame(_texts(1200, 1), "doc_id long, text string, toxic long")
+    machine = toxicity.train(rows.select("doc_id", "toxic"), texts=rows.drop("toxic"))
+    assert _right(spark, machine, _texts(400, 2)) >= 0.99
+
+
+def test_nothing_to_learn_from(spark):
+    machine = toxicity.train(spark.createDataFrame([], "doc_id long, text string, toxic long"))
+    assert _right(spark, machine, [(1, "any words", 0), (2, None, 0)]) == 1
+
+
 def test_odd_texts(spark, machine):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "the " * 40000), (4, "a" * 50000), (None, "You snarkwit!"), (5, "漢字 é 🙂")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, score string")
