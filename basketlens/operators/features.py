@@ -1,19 +1,19 @@
 """Behavioural features per known consumer.
 
-The thirteen features are computed in one fused plan instead of thirteen passes:
-
-1. Each enriched line of a known consumer is unpivoted into a handful of
-   ``(kind, key)`` rows - one totals row, the order it belongs to, the paid product,
-   its weekday, metal and store type - carrying the measures that kind needs.
-2. ``groupBy(consumer_id, kind, key)`` sums them.  Map-side partial aggregation
-   collapses repeated keys before the shuffle, and hashing on the full triple spreads
-   a very active consumer's orders and products over many tasks.
+The thirteen features are computed in one pass over the lines instead of thirteen:
+
+1. Each enriched line of a known consumer counts for up to five keys: its order, the
+   paid product, its weekday, metal and store type.
+2. ``groupBy(consumer_id, kind, key)`` adds up what each key stands for.  The lines
+   are shuffled once, by consumer; those of a few extremely active consumers are added
+   up where they are and shuffled by key instead.
 3. ``groupBy(consumer_id)`` turns the (much smaller) partial table into one row:
-   counts of keys give the distinct counts, ``min_by`` over (weight desc, key asc)
-   gives the weighted favourites with a deterministic tie-break.
+   counts of keys give the distinct counts, and the heaviest key of a kind is the
+   favourite.  Nothing depends on how many metals or store types there are.
 
 Step 2's output is also a mergeable state: sums add, maxima take the larger, so the
-same partial table can be kept up to date incrementally (see ``streaming``).
+same partial table can be kept up to date incrementally (see ``streaming``) and can be
+added up to any date (see ``snapshots``).
 
 Anonymous lines (null consumer) are removed before any shuffle; they would
 otherwise form one huge group.
@@ -55,43 +55,36 @@ FILL_ZERO_COLUMNS = FEATURE_COLUMNS[2:11]
 LONG_FEATURES = {"total_baskets", "total_items_purchased", "total_distinct_items_purchased", "total_returned_items"}
 REQUIRED_COLUMNS = ["recency", "favourite_metal", "favourite_store_type", "prefer_theme"]
 
-PARTIAL_MEASURES = [
-    "w",
-    "max_d",
-    "spend",
-    "refund",
-    "net",
-    "items",
-    "paid_lines",
-    "returned",
-    "themed",
-    "unthemed",
-]
+# Sums that the order rows of the partial table carry; other rows have only their weight.
+MONEY_MEASURES = ["spend", "refund", "net"]
+COUNT_MEASURES = ["items", "paid_lines", "returned", "themed", "unthemed"]
 
-KIND_TOTALS = "T"
 KIND_ORDER = "O"
 KIND_PAID_PRODUCT = "P"
 KIND_WEEKDAY = "D"
 KIND_METAL = "M"
 KIND_STORE_TYPE = "S"
+CATEGORIES = [KIND_WEEKDAY, KIND_METAL, KIND_STORE_TYPE]
+
 
+# A consumer with more lines is spread over tasks; at most so many are, and the rest have a smaller share each.
+MANY_LINES, MOST_SPREAD = 1_000_000, 1000
 
-def _element(kind: str, key: Column | None, w: Column | None = None, **measures: Column) -> Column:
-    fields = [F.lit(kind).alias("kind"), (key if key is not None else F.lit(None)).cast("string").alias("key")]
-    fields.append((w if w is not None else F.lit(None)).cast("long").alias("w"))
-    for name in PARTIAL_MEASURES[1:]:
-        c = measures.get(name)
-        if name == "max_d":
-            fields.append((c if c is not None else F.lit(None)).cast("date").alias(name))
-        elif name in ("items", "paid_lines", "returned", "themed", "unthemed"):
-            fields.append((c if c is not None else F.lit(None)).cast("long").alias(name))
-        else:
-            fields.append((c if c is not None else F.lit(None)).cast("double").alias(name))
-    return F.struct(*fields)
 
+def frequent_consumers(lines: DataFrame) -> list[str]:
+    """The up to 1,000 consumers with most lines, of those with over a million."""
+    counts = lines.where(F.col("consumer_id").isNotNull()).groupBy("consumer_id").count().where(F.col("count") > MANY_LINES)
+    return [r["consumer_id"] for r in counts.orderBy(F.desc("count"), "consumer_id").limit(MOST_SPREAD).collect()]
 
-def consumer_partials(enriched: DataFrame, returns_in_preferences: bool = True) -> DataFrame:
-    """Per (consumer_id, kind, key) partial aggregates of enriched order lines.
+
+def consumer_partials(
+    enriched: DataFrame, returns_in_preferences: bool = True, by: tuple[str, ...] = (), spread: list[str] | None = None
+) -> DataFrame:
+    """Per (consumer_id, kind, key) sums of enriched order lines, and per column in ``by``.
+
+    Lines are put together by consumer before they count for several keys, so they are
+    shuffled once.  The lines of consumers in ``spread`` stay where they are: their sums
+    are made there and meet by key.
 
     ``returns_in_preferences`` decides whether returned units count towards the
     favourite metal and the theme preference (absolute units over q <> 0) or only
@@ -99,82 +92,82 @@ def consumer_partials(enriched: DataFrame, returns_in_preferences: bool = True)
     """
     value = F.col("net_value_dkk")
     base = enriched.where(F.col("consumer_id").isNotNull()).select(
+        *by,
         "consumer_id",
         "order_id",
         "product_id",
         "metal",
-        "theme",
+        F.col("theme").isNotNull().alias("has_theme"),
         "store_type",
         sale_date("sellout_date").alias("d"),
         F.col("quantity").alias("q"),
-        F.when(~F.isnan(value), value).alias("v"),
+        F.coalesce(F.when(~F.isnan(value), value), F.lit(0.0)).alias("v"),
     )
-    q, v, d = F.col("q"), F.col("v"), F.col("d")
-    v0 = F.coalesce(v, F.lit(0.0))
-    abs_q = F.coalesce(F.abs(q), F.lit(0))
+    if spread:
+        busy = F.col("consumer_id").isin(spread)
+        return _line_sums(base.where(~busy).repartition("consumer_id"), returns_in_preferences, by).union(
+            _line_sums(base.where(busy), returns_in_preferences, by)
+        )
+    return _line_sums(base.repartition("consumer_id"), returns_in_preferences, by)
+
+
+def _line_sums(base: DataFrame, returns_in_preferences: bool, by: tuple[str, ...]) -> DataFrame:
+    q, v = F.col("q"), F.col("v")
     paid = (q > 0) & (v > 0)
-    if returns_in_preferences:
-        pref_line = (q != 0) & (v > 0)
-        metal_line = q != 0
-    else:
-        pref_line = paid
-        metal_line = q > 0
-    theme_units = abs_q
-
-    elements = F.array(
-        _element(
-            KIND_TOTALS,
-            None,
-            max_d=d,
-            spend=F.when(q > 0, v0),
-            refund=F.when(q < 0, F.abs(v0)),
-            net=v0,
-            items=F.when(paid, q),
-            paid_lines=F.when(paid, F.lit(1)),
-            returned=F.when(q < 0, q),
-            themed=F.when(pref_line, F.when(F.col("theme").isNotNull(), theme_units).otherwise(0)),
-            unthemed=F.when(pref_line, F.when(F.col("theme").isNull(), theme_units).otherwise(0)),
-        ),
-        F.when(
-            F.col("order_id").isNotNull(),
-            _element(KIND_ORDER, F.col("order_id"), F.when(q > 0, 1).otherwise(0)),
-        ),
-        F.when(paid & F.col("product_id").isNotNull(), _element(KIND_PAID_PRODUCT, F.col("product_id"))),
-        F.when(d.isNotNull(), _element(KIND_WEEKDAY, F.weekday(d), abs_q)),
-        F.when(metal_line & F.col("metal").isNotNull(), _element(KIND_METAL, F.col("metal"), abs_q)),
-        F.when(F.col("store_type").isNotNull(), _element(KIND_STORE_TYPE, F.col("store_type"), abs_q)),
+    preferred = (q != 0) if returns_in_preferences else (q > 0)
+    keys = {
+        KIND_ORDER: F.col("order_id"),
+        KIND_PAID_PRODUCT: F.when(paid, F.col("product_id")),
+        KIND_WEEKDAY: F.weekday("d").cast("string"),
+        KIND_METAL: F.when(preferred, F.col("metal")),
+        KIND_STORE_TYPE: F.col("store_type"),
+    }
+    pairs = F.array(*[F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in keys.items()])
+    # the order row of a line without an order still carries the line's sums
+    rows = base.select(*by, "consumer_id", "d", "q", "v", "has_theme", F.inline(pairs)).where(
+        F.col("key").isNotNull() | (F.col("kind") == KIND_ORDER)
     )
-    exploded = base.select("consumer_id", F.inline(F.filter(elements, lambda e: e.isNotNull())))
-    return exploded.groupBy("consumer_id", "kind", "key").agg(
-        F.sum("w").alias("w"),
-        F.max("max_d").alias("max_d"),
-        *[F.sum(m).alias(m) for m in PARTIAL_MEASURES[2:]],
+    of_order = F.col("kind") == KIND_ORDER
+    units = F.abs(q).cast("long")
+    themes = of_order & preferred & (v > 0)
+    return rows.groupBy(*by, "consumer_id", "kind", "key").agg(
+        F.sum(F.when(of_order, (q > 0).cast("long")).otherwise(F.coalesce(units, F.lit(0)))).alias("w"),
+        F.max(F.when(of_order, F.col("d"))).alias("max_d"),
+        F.sum(F.when(of_order & (q > 0), v)).alias("spend"),
+        F.sum(F.when(of_order & (q < 0), F.abs(v))).alias("refund"),
+        F.sum(F.when(of_order, v)).alias("net"),
+        F.sum(F.when(of_order & paid, q.cast("long"))).alias("items"),
+        F.sum(F.when(of_order & paid, F.lit(1).cast("long"))).alias("paid_lines"),
+        F.sum(F.when(of_order & (q < 0), q.cast("long"))).alias("returned"),
+        F.sum(F.when(themes, F.when(F.col("has_theme"), units).otherwise(0))).alias("themed"),
+        F.sum(F.when(themes, F.when(F.col("has_theme"), F.lit(0)).otherwise(units))).alias("unthemed"),
     )
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
+def merge_partials(partials: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Re-aggregate partial tables (e.g. an old state unioned with a new batch's partials)."""
-    return partials.groupBy("consumer_id", "kind", "key").agg(
+    return partials.groupBy(*by, "consumer_id", "kind", "key").agg(
         F.sum("w").alias("w"),
         F.max("max_d").alias("max_d"),
-        *[F.sum(m).alias(m) for m in PARTIAL_MEASURES[2:]],
+        *[F.sum(m).alias(m) for m in MONEY_MEASURES + COUNT_MEASURES],
     )
 
 
 def _favourite(kind: str) -> Column:
     # Heaviest key; ties go to the smallest key in text order.
-    return F.expr(
-        f"min_by(key, named_struct('neg_w', -w, 'key', key)) FILTER (WHERE kind = '{kind}')"
-    )
+    return F.array_min(F.filter("categories", lambda c: c["kind"] == kind))["key"]
 
 
-def features_from_partials(partials: DataFrame, reference_date: str = "2024-01-01") -> DataFrame:
-    """Final feature row per consumer from the partial table."""
+def features_from_partials(
+    partials: DataFrame, reference_date: str | Column = "2024-01-01", clean: bool = False, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Final feature row per consumer from the partial table (and per column in ``by``)."""
     kind = F.col("kind")
-    agg = partials.groupBy("consumer_id").agg(
+    category = F.struct("kind", (-F.col("w")).alias("lighter"), "key")
+    agg = partials.groupBy(*by, "consumer_id").agg(
         F.max("max_d").alias("max_d"),
-        F.count_if(kind == KIND_ORDER).alias("total_baskets"),
-        F.count_if((kind == KIND_ORDER) & (F.col("w") > 0)).alias("purchase_orders"),
+        F.count_if((kind == KIND_ORDER) & F.col("key").isNotNull()).alias("total_baskets"),
+        F.count_if((kind == KIND_ORDER) & F.col("key").isNotNull() & (F.col("w") > 0)).alias("purchase_orders"),
         F.sum("spend").alias("total_spend_money"),
         F.sum("refund").alias("total_refund_money"),
         F.sum("net").alias("total_net_revenue"),
@@ -182,28 +175,40 @@ def features_from_partials(partials: DataFrame, reference_date: str = "2024-01-0
         F.sum("paid_lines").alias("paid_lines"),
         F.count_if(kind == KIND_PAID_PRODUCT).alias("paid_products"),
         F.sum("returned").alias("total_returned_items"),
-        _favourite(KIND_WEEKDAY).alias("fav_day"),
-        _favourite(KIND_METAL).alias("favourite_metal"),
-        _favourite(KIND_STORE_TYPE).alias("favourite_store_type"),
+        F.count_if(kind == KIND_METAL).alias("metals"),
+        F.count_if(kind == KIND_STORE_TYPE).alias("store_types"),
+        # as many entries as a consumer has weekdays, metals and store types
+        F.collect_list(F.when(kind.isin(CATEGORIES), category)).alias("categories"),
         F.sum("themed").alias("themed"),
         F.sum("unthemed").alias("unthemed"),
     )
+    if clean:
+        # The training table's conditions, stated on plain aggregate outputs so that the
+        # optimizer's constraint inference never meets the favourite expressions.
+        agg = agg.where("max_d IS NOT NULL AND metals > 0 AND store_types > 0 AND themed IS NOT NULL")
+    reference = F.lit(reference_date).cast("date") if isinstance(reference_date, str) else reference_date
+
+    def filled(name: str, c: Column | None = None) -> Column:
+        c = F.col(name) if c is None else c
+        zero = F.lit(0).cast("long") if name in LONG_FEATURES else F.lit(0.0)
+        return (F.coalesce(c, zero) if clean else c).alias(name)
+
+    weekday = _favourite(KIND_WEEKDAY).cast("int")
     return agg.select(
+        *by,
         "consumer_id",
-        F.datediff(F.lit(reference_date).cast("date"), F.col("max_d")).alias("recency"),
-        "total_baskets",
-        "total_spend_money",
-        "total_refund_money",
-        "total_net_revenue",
-        F.try_divide(F.col("total_spend_money"), F.col("purchase_orders").cast("double")).alias(
-            "average_basket_spend"
-        ),
-        "total_items_purchased",
-        F.when(F.col("paid_lines") > 0, F.col("paid_products")).alias("total_distinct_items_purchased"),
-        "total_returned_items",
-        F.col("fav_day").cast("int").alias("favourite_day_of_week"),
-        "favourite_metal",
-        "favourite_store_type",
+        F.datediff(reference, F.col("max_d")).alias("recency"),
+        filled("total_baskets"),
+        filled("total_spend_money"),
+        filled("total_refund_money"),
+        filled("total_net_revenue"),
+        filled("average_basket_spend", F.try_divide(F.col("total_spend_money"), F.col("purchase_orders").cast("double"))),
+        filled("total_items_purchased"),
+        filled("total_distinct_items_purchased", F.when(F.col("paid_lines") > 0, F.col("paid_products"))),
+        filled("total_returned_items"),
+        (F.coalesce(weekday, F.lit(0)) if clean else weekday).alias("favourite_day_of_week"),
+        _favourite(KIND_METAL).alias("favourite_metal"),
+        _favourite(KIND_STORE_TYPE).alias("favourite_store_type"),
         F.when(F.col("themed").isNull(), F.lit(None).cast("int"))
         .when(F.col("themed") > F.col("unthemed"), F.lit(1))
         .otherwise(F.lit(0))
@@ -211,54 +216,12 @@ def features_from_partials(partials: DataFrame, reference_date: str = "2024-01-0
     )
 
 
-# Largest categorical domain handled by per-value weight columns; beyond it the
-# generic partial-aggregate path is used.
-MAX_DOMAIN = 100
-WEEKDAYS = [str(i) for i in range(7)]
-
-
-def learn_domain(df: DataFrame, col: str, limit: int = MAX_DOMAIN) -> list[str] | None:
-    """Sorted distinct non-null values of a low-cardinality column, or None above ``limit``.
-
-    One aggregate with map-side combining; at most ``limit + 1`` values reach the driver.
-    """
-    rows = df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("v")).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r["v"] for r in rows)
-
-
-def _encoded_best(weights: list[Column]) -> Column:
-    """Largest weight and, among equal weights, the first value, packed in one long.
-
-    With n values, value i is encoded as ``w * n + (n - 1 - i)``; absent values
-    (null weight) as -1.  ``greatest`` then picks the heaviest, ties to the smallest i.
-    """
-    if not weights:
-        return F.lit(-1).cast("long")
-    size = len(weights)
-    encoded = [
-        F.when(w.isNull(), F.lit(-1).cast("long")).otherwise(w * size + (size - 1 - i))
-        for i, w in enumerate(weights)
-    ]
-    return F.greatest(*encoded) if len(encoded) > 1 else encoded[0]
-
-
-def _decode_best(best: Column, values: list[str]) -> Column:
-    """The value picked by ``_encoded_best`` (null when no value occurs)."""
-    if not values:
-        return F.lit(None).cast("string")
-    index = F.lit(len(values) - 1) - F.pmod(best, F.lit(len(values)))
-    return F.when(best >= 0, F.element_at(F.array(*[F.lit(x) for x in values]), (index + 1).cast("int")))
-
-
 def consumer_features(
     enriched: DataFrame,
     reference_date: str = "2024-01-01",
     returns_in_preferences: bool = True,
-    metals: list[str] | None = None,
-    store_types: list[str] | None = None,
     clean: bool = False,
+    spread: list[str] | None = None,
 ) -> DataFrame:
     """One row per distinct non-null consumer_id with the thirteen features.
 
@@ -275,152 +238,11 @@ def consumer_features(
 
     Features without a qualifying line are null; null quantities or values add 0.
     Favourites break ties towards the smallest value in text order.  With ``clean``
-    the result is the training table of ``clean_feature_table``.
-
-    Plan: one ``groupBy(consumer_id)`` of sums, plus a two-level count of distinct
-    orders and paid products (reduced per (consumer, key) first, which spreads one
-    very active consumer over many tasks), joined on consumer_id - both sides are
-    already hash-partitioned by it, so the join adds no exchange.  Favourites come
-    from per-value weight sums over the small categorical domains (weekdays, metal
-    codes, store types), chosen afterwards in a projection.  Every aggregate buffer
-    is fixed-width, so the aggregation stays hash-based and code-generated.
-    When a domain is larger than ``MAX_DOMAIN`` the generic partial-aggregate path
-    is used instead.
+    the result is the training table of ``clean_feature_table``.  ``spread`` names
+    consumers with so many lines that one task shouldn't hold them (``frequent_consumers``).
     """
-    if metals is None:
-        metals = learn_domain(enriched, "metal")
-    if store_types is None:
-        store_types = learn_domain(enriched, "store_type")
-    if metals is None or store_types is None:
-        partials = consumer_partials(enriched, returns_in_preferences)
-        features = features_from_partials(partials, reference_date)
-        return clean_feature_table(features) if clean else features
-
-    value = F.col("net_value_dkk")
-    base = enriched.where(F.col("consumer_id").isNotNull()).select(
-        "consumer_id",
-        "order_id",
-        "product_id",
-        "metal",
-        "theme",
-        "store_type",
-        sale_date("sellout_date").alias("d"),
-        F.col("quantity").alias("q"),
-        F.when(~F.isnan(value), value).alias("v"),
-    )
-    q, v, d = F.col("q"), F.col("v"), F.col("d")
-    v0 = F.coalesce(v, F.lit(0.0))
-    abs_q = F.coalesce(F.abs(q), F.lit(0)).cast("long")
-    paid = (q > 0) & (v > 0)
-    if returns_in_preferences:
-        pref_line, metal_line, units = (q != 0) & (v > 0), q != 0, abs_q
-    else:
-        pref_line, metal_line, units = paid, q > 0, q.cast("long")
-    weekday = F.weekday(d).cast("string")
-
-    day_w = [F.sum(F.when(weekday == x, abs_q)).alias(f"__d{i}") for i, x in enumerate(WEEKDAYS)]
-    metal_w = [F.sum(F.when(metal_line & (F.col("metal") == x), units)).alias(f"__m{i}") for i, x in enumerate(metals)]
-    store_w = [F.sum(F.when(F.col("store_type") == x, abs_q)).alias(f"__s{i}") for i, x in enumerate(store_types)]
-    sums = base.groupBy("consumer_id").agg(
-        F.max(d).alias("max_d"),
-        F.sum(F.when(q > 0, v0)).alias("total_spend_money"),
-        F.sum(F.when(q < 0, F.abs(v0))).alias("total_refund_money"),
-        F.sum(v0).alias("total_net_revenue"),
-        F.sum(F.when(paid, q.cast("long"))).alias("total_items_purchased"),
-        F.count_if(paid).alias("paid_lines"),
-        F.sum(F.when(q < 0, q.cast("long"))).alias("total_returned_items"),
-        F.sum(F.when(pref_line, F.when(F.col("theme").isNotNull(), units).otherwise(0))).alias("themed"),
-        F.sum(F.when(pref_line, F.when(F.col("theme").isNull(), units).otherwise(0))).alias("unthemed"),
-        F.count_if(metal_line & F.col("metal").isin(metals)).alias("__metal_lines"),
-        F.count_if(F.col("store_type").isin(store_types)).alias("__store_lines"),
-        *day_w,
-        *metal_w,
-        *store_w,
-    )
-    # Distinct orders (with / without a purchase) and distinct paid products: keys are
-    # first reduced per (consumer, key), then counted per consumer.
-    keys = base.select(
-        "consumer_id",
-        F.inline(
-            F.array(
-                F.struct(F.lit(KIND_ORDER).alias("kind"), F.col("order_id").alias("key"),
-                         F.when(q > 0, 1).otherwise(0).alias("has_purchase")),
-                F.struct(F.lit(KIND_PAID_PRODUCT).alias("kind"), F.when(paid, F.col("product_id")).alias("key"),
-                         F.lit(0).alias("has_purchase")),
-            )
-        ),
-    ).where(F.col("key").isNotNull())
-    distinct = (
-        keys.groupBy("consumer_id", "kind", "key")
-        .agg(F.max("has_purchase").alias("has_purchase"))
-        .groupBy("consumer_id")
-        .agg(
-            F.count_if(F.col("kind") == KIND_ORDER).alias("total_baskets"),
-            F.count_if((F.col("kind") == KIND_ORDER) & (F.col("has_purchase") > 0)).alias("purchase_orders"),
-            F.count_if(F.col("kind") == KIND_PAID_PRODUCT).alias("paid_products"),
-        )
-    )
-    agg = sums.join(distinct, "consumer_id", "left").withColumns(
-        {
-            "total_baskets": F.coalesce(F.col("total_baskets"), F.lit(0).cast("long")),
-            "purchase_orders": F.coalesce(F.col("purchase_orders"), F.lit(0).cast("long")),
-            "paid_products": F.coalesce(F.col("paid_products"), F.lit(0).cast("long")),
-        }
-    )
-    if clean:
-        # The training table's conditions, stated on plain aggregate outputs (a dated
-        # line, a line with a known metal and store type, a preference line) so the
-        # optimizer's constraint inference never meets the favourite expressions.
-        agg = agg.where(
-            F.col("max_d").isNotNull()
-            & (F.col("__metal_lines") > 0)
-            & (F.col("__store_lines") > 0)
-            & F.col("themed").isNotNull()
-        )
-    best = agg.select(
-        "*",
-        _encoded_best([F.col(f"__d{i}") for i in range(7)]).alias("__best_d"),
-        _encoded_best([F.col(f"__m{i}") for i in range(len(metals))]).alias("__best_m"),
-        _encoded_best([F.col(f"__s{i}") for i in range(len(store_types))]).alias("__best_s"),
-    )
-
-    def filled(c: Column, name: str) -> Column:
-        zero = F.lit(0).cast("long") if name in LONG_FEATURES else F.lit(0.0)
-        return (F.coalesce(c, zero) if clean else c).alias(name)
-
-    return best.select(
-        "consumer_id",
-        F.datediff(F.lit(reference_date).cast("date"), F.col("max_d")).alias("recency"),
-        filled(F.col("total_baskets"), "total_baskets"),
-        filled(F.col("total_spend_money"), "total_spend_money"),
-        filled(F.col("total_refund_money"), "total_refund_money"),
-        filled(F.col("total_net_revenue"), "total_net_revenue"),
-        filled(
-            F.try_divide(F.col("total_spend_money"), F.col("purchase_orders").cast("double")),
-            "average_basket_spend",
-        ),
-        filled(F.col("total_items_purchased"), "total_items_purchased"),
-        filled(F.when(F.col("paid_lines") > 0, F.col("paid_products")), "total_distinct_items_purchased"),
-        filled(F.col("total_returned_items"), "total_returned_items"),
-        (
-            F.coalesce(_decode_best(F.col("__best_d"), WEEKDAYS).cast("int"), F.lit(0))
-            if clean
-            else _decode_best(F.col("__best_d"), WEEKDAYS).cast("int")
-        ).alias("favourite_day_of_week"),
-        _decode_best(F.col("__best_m"), metals).alias("favourite_metal"),
-        _decode_best(F.col("__best_s"), store_types).alias("favourite_store_type"),
-        F.when(F.col("themed").isNull(), F.lit(None).cast("int"))
-        .when(F.col("themed") > F.col("unthemed"), F.lit(1))
-        .otherwise(F.lit(0))
-        .alias("prefer_theme"),
-    )
-
-
-def consumer_features_from_partials(
-    enriched: DataFrame, reference_date: str = "2024-01-01", returns_in_preferences: bool = True
-) -> DataFrame:
-    """The same features through the mergeable partial table (used for incremental upkeep)."""
-    return features_from_partials(consumer_partials(enriched, returns_in_preferences), reference_date)
+    partials = consumer_partials(enriched, returns_in_preferences, spread=spread)
+    return features_from_partials(partials, reference_date, clean)
 
 
 def clean_feature_table(features: DataFrame) -> DataFrame:

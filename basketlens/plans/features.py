@@ -7,23 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlens.operators import features as ops
 from basketlens.plans.lines import enriched_lines
 from basketlens.session import work_path
-from basketlens.sources.tables import read_order_lines, read_products, save_to_parquet
+from basketlens.sources.tables import read_order_lines, save_to_parquet
 
 REFERENCE_DATE = "2024-01-01"
 
 
-def _domains(spark: SparkSession, data_dir: str) -> dict:
-    """The small categorical domains the favourites range over (metal codes, store types)."""
-    return {
-        "metals": ops.learn_domain(read_products(spark, data_dir), "metal"),
-        "store_types": ops.learn_domain(read_order_lines(spark, data_dir), "store_type"),
-    }
+def _busiest(spark: SparkSession, data_dir: str) -> list[str]:
+    return ops.frequent_consumers(read_order_lines(spark, data_dir))
 
 
 def consumer_features(spark: SparkSession, data_dir: str, reference_date: str = REFERENCE_DATE) -> DataFrame:
     """Thirteen behavioural features per known consumer (returns count in preferences)."""
     return ops.consumer_features(
-        enriched_lines(spark, data_dir), reference_date, returns_in_preferences=True, **_domains(spark, data_dir)
+        enriched_lines(spark, data_dir), reference_date, spread=_busiest(spark, data_dir)
     )
 
 
@@ -32,16 +28,13 @@ def consumer_features_signed_preferences(
 ) -> DataFrame:
     """As ``consumer_features`` but favourite metal and theme count purchased units only."""
     return ops.consumer_features(
-        enriched_lines(spark, data_dir), reference_date, returns_in_preferences=False, **_domains(spark, data_dir)
+        enriched_lines(spark, data_dir), reference_date, returns_in_preferences=False, spread=_busiest(spark, data_dir)
     )
 
 
 def feature_table(spark: SparkSession, data_dir: str, reference_date: str = REFERENCE_DATE) -> DataFrame:
     """The cleaned training table, not yet written."""
-    return ops.consumer_features(
-        enriched_lines(spark, data_dir), reference_date, returns_in_preferences=True, clean=True,
-        **_domains(spark, data_dir),
-    )
+    return ops.consumer_features(enriched_lines(spark, data_dir), reference_date, clean=True, spread=_busiest(spark, data_dir))
 
 
 def feature_dataset(

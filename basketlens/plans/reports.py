@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlens.operators import baskets
 from basketlens.operators import reports as ops
 from basketlens.plans.lines import enriched_lines
-from basketlens.sources.tables import read_order_lines
+from basketlens.sources.tables import read_order_lines, read_products
 
 
 def consumer_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,10 @@ def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.basket_diversity(enriched_lines(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in one order, and how much more often than by chance; sizes count as one product."""
+    bought = read_order_lines(spark, data_dir).where("quantity > 0").select("order_id", "product_id_with_size")
+    products = read_products(spark, data_dir).select("product_id_with_size", "product_id").distinct()
+    return baskets.bought_together(bought.join(products, "product_id_with_size"))

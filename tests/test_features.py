@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 
+from basketlens.operators import features
 from basketlens.operators.enrich import enrich_lines
 from basketlens.operators.features import FEATURE_COLUMNS, clean_feature_table, consumer_features, favourites_with_volume, join_features
 from tests.fixtures import EDGE_FEATURES, edge_lines, edge_products
@@ -50,26 +53,31 @@ def test_clean_keeps_complete_consumers(enriched):
     assert rows["c2"]["total_returned_items"] == 0
 
 
-def test_partial_path_matches(enriched):
-    from basketlens.operators.features import consumer_features_from_partials
-
-    for signed in (True, False):
-        fast = _rows(consumer_features(enriched, "2024-01-01", returns_in_preferences=signed))
-        generic = _rows(consumer_features_from_partials(enriched, "2024-01-01", returns_in_preferences=signed))
-        assert fast == generic
-
-
-def test_large_domain_falls_back(enriched):
-    from basketlens.operators import features as ops
-
-    got = _rows(ops.consumer_features(enriched, "2024-01-01", metals=None, store_types=None))
-    assert got == EDGE_FEATURES
-    original = ops.MAX_DOMAIN
-    ops.MAX_DOMAIN = 1
-    try:
-        assert ops.learn_domain(enriched, "metal", limit=1) is None
-    finally:
-        ops.MAX_DOMAIN = original
+@pytest.mark.parametrize("returns", [True, False])
+def test_favourites_among_many_categories(spark, returns):
+    """150 metals and 150 store types, against a plain count in Python."""
+    draw = random.Random(4)
+    rows, weights = [], {}
+    for i in range(3000):
+        consumer, metal, store, quantity = f"c{i % 12}", str(draw.randrange(150)), f"type {draw.randrange(150)}", draw.choice([-2, 0, 1, 1, 3])
+        rows.append((consumer, f"o{i}", "2023-05-01", quantity, 10.0, store, "p", metal, None))
+        if (quantity != 0) if returns else (quantity > 0):
+            of = weights.setdefault((consumer, "metal"), {})
+            of[metal] = of.get(metal, 0) + abs(quantity)
+        of = weights.setdefault((consumer, "store"), {})
+        of[store] = of.get(store, 0) + abs(quantity)
+    schema = "consumer_id string, order_id string, sellout_date string, quantity int, net_value_dkk double, store_type string, product_id string, metal string, theme string"
+    found = consumer_features(spark.createDataFrame(rows, schema), returns_in_preferences=returns).collect()
+    best = {key: min(of, key=lambda k: (-of[k], k)) for key, of in weights.items()}
+    assert {(r.consumer_id, "metal"): r.favourite_metal for r in found} | {(r.consumer_id, "store"): r.favourite_store_type for r in found} == best
+
+
+def test_busy_consumers_are_spread(enriched, monkeypatch):
+    monkeypatch.setattr(features, "MANY_LINES", 2)
+    busy = features.frequent_consumers(enriched)
+    assert busy == ["c6", "c1"] or busy == ["c1", "c6"]
+    for returns in (True, False):
+        assert _rows(consumer_features(enriched, returns_in_preferences=returns, spread=busy)) == _rows(consumer_features(enriched, returns_in_preferences=returns))
 
 
 def test_clean_inside_the_aggregate_matches(enriched):

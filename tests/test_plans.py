@@ -15,6 +15,7 @@ def test_consumer_features_plan(spark, sf001):
         assert "IsNotNull(consumer_id)" in plan
         assert "SortAggregate" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        assert plan.count("sellout_date") and plan.count("order_lines.parquet") == 1
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
