@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketlens.functions.columns import sale_date
 from basketlens.operators import features as ops
 from basketlens.plans.lines import enriched_lines
 from basketlens.session import work_path
@@ -37,6 +39,19 @@ def feature_table(spark: SparkSession, data_dir: str, reference_date: str = REFE
     return ops.consumer_features(enriched_lines(spark, data_dir), reference_date, clean=True, spread=_busiest(spark, data_dir))
 
 
+def features_of_period(
+    spark: SparkSession, data_dir: str, reference_date: str, since: str | None = None, until: str | None = None
+) -> DataFrame:
+    """The cleaned training table from validly dated lines on or after ``since`` and before ``until``."""
+    lines, day = enriched_lines(spark, data_dir), sale_date("sellout_date")
+    lines = lines.where(day.isNotNull())
+    if since:
+        lines = lines.where(day >= F.lit(since).cast("date"))
+    if until:
+        lines = lines.where(day < F.lit(until).cast("date"))
+    return ops.consumer_features(lines, reference_date, clean=True, spread=_busiest(spark, data_dir))
+
+
 def feature_dataset(
     spark: SparkSession,
     data_dir: str,

@@ -125,15 +125,19 @@ def run_training(
     overrides: dict | None = None,
     experiment: str = DEFAULT_EXPERIMENT,
     store: RunStore | None = None,
+    silhouette_sample: int | None = None,
 ) -> TrainingRun:
-    """Fit preprocessing and k-means on a feature table, evaluate, store and record the run."""
+    """Fit preprocessing and k-means on a feature table, evaluate, store and record the run.
+
+    With ``silhouette_sample`` the silhouette is estimated from that many rows.
+    """
     spec = make_spec(overrides)
     store = store or default_store(spark)
     fit, design = fit_segmentation(features, spec)
     design = checkpoint(design)
     labelled = _labels(fit, design)
     inertia_value = clustering.inertia(labelled, fit.design_columns, "cluster").first()["inertia"]
-    sil = clustering.silhouette_many(labelled, fit.design_columns, ["cluster"], fit.preprocessing.key)[0]["silhouette"]
+    sil = clustering.silhouette_many(labelled, fit.design_columns, ["cluster"], fit.preprocessing.key, silhouette_sample)[0]["silhouette"]
     run_id = _new_run_id()
     path = store.save_run(fit, experiment, run_id, inertia_value, sil)
     return TrainingRun(run_id, experiment, path, inertia_value, sil,
@@ -200,10 +204,12 @@ def score_segments(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def sweep(spark: SparkSession, features: DataFrame, ks=SWEEP_KS, experiment: str = DEFAULT_EXPERIMENT,
-          store: RunStore | None = None, overrides: dict | None = None) -> list[TrainingRun]:
+          store: RunStore | None = None, overrides: dict | None = None,
+          silhouette_sample: int | None = None) -> list[TrainingRun]:
     """One run per cluster count; the design matrix is prepared once for all of them.
 
-    The silhouettes of all runs come from one shared pass over the point pairs.
+    The silhouettes of all runs come from one shared pass over the point pairs, or over
+    those of ``silhouette_sample`` rows with all others.
     """
     store = store or default_store(spark)
     base_spec = make_spec(overrides)
@@ -224,7 +230,7 @@ def sweep(spark: SparkSession, features: DataFrame, ks=SWEEP_KS, experiment: str
             pending = 0
     labelled = checkpoint(labelled)
     label_cols = [name for name, _ in fits]
-    sils = clustering.silhouette_many(labelled, prep.design_columns, label_cols, prep.key)
+    sils = clustering.silhouette_many(labelled, prep.design_columns, label_cols, prep.key, silhouette_sample)
     runs = []
     for (label_col, fit), sil in zip(fits, sils):
         inertia_value = clustering.inertia(labelled, fit.design_columns, label_col).first()["inertia"]
