@@ -51,7 +51,23 @@ def product_file_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame
 
 def order_file_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order delivery: distinct data lines, malformed lines and whether a strict load passes."""
-    return ops.delivery_check(ops.parse_order_lines(read_feed_files(spark, data_dir)))
+    feed = read_feed_files(spark, data_dir)
+    return ops.delivery_check(ops.parse_order_lines(feed), ops.headers(feed))
+
+
+def load_order_files_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load order deliveries all or nothing: the lines of each file's latest delivery without a malformed line.
+
+    Writes ``<output_dir>/deliveries``, which tells of each delivery whether it passed and how many of its
+    lines are malformed, then ``<output_dir>/order_lines`` in one job, and returns the lines as read back.
+    """
+    out = output_dir or work_path(spark, "ingest", "strict_orders")
+    checked = posixpath.join(out, "deliveries")
+    save_to_parquet(order_file_strict_check(spark, data_dir), checked, compression="snappy")
+    parsed = ops.parse_order_lines(read_feed_files(spark, data_dir))
+    lines = posixpath.join(out, "order_lines")
+    save_to_parquet(ops.latest_passing_lines(parsed, spark.read.parquet(checked)), lines, compression="snappy")
+    return spark.read.parquet(lines)
 
 
 def read_order_files_inferred(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -123,13 +123,22 @@ def clean_product_lines(parsed: DataFrame) -> DataFrame:
     return _first_delivery(parsed, ["received_at"] + [name for name, _ in PRODUCT_FIELDS])
 
 
-def delivery_check(parsed: DataFrame) -> DataFrame:
-    """Per delivery (file_name, received_at): distinct data lines, malformed lines, pass flag."""
-    per_line = parsed.groupBy("file_name", "received_at", "line_no").agg(
-        F.max(~F.col("well_formed")).alias("bad")
-    )
+def headers(feed: DataFrame, kind: str = ORDER_FEED) -> DataFrame:
+    """The header line of each delivery."""
+    return feed.where((F.col("feed") == kind) & (F.col("line_no") == 1)).select("file_name", "received_at", "line_no")
+
+
+def delivery_check(parsed: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
+    """Per delivery (file_name, received_at): distinct data lines, malformed lines, pass flag.
+
+    With ``header_lines``, deliveries that hold nothing else have a row too, and pass.
+    """
+    lines = parsed.select("file_name", "received_at", "line_no", (~F.col("well_formed")).alias("bad"))
+    if header_lines is not None:
+        lines = lines.unionByName(header_lines.withColumn("bad", F.lit(False)))
+    per_line = lines.groupBy("file_name", "received_at", "line_no").agg(F.max("bad").alias("bad"))
     return per_line.groupBy("file_name", "received_at").agg(
-        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(F.col("line_no") > 1).alias("data_lines"),
         F.count_if(F.col("bad")).alias("malformed_lines"),
     ).withColumn("passes", F.col("malformed_lines") == 0)
 
@@ -152,6 +161,18 @@ def strict_load(parsed: DataFrame, file_name: str, received_at) -> DataFrame:
     return delivery
 
 
+def latest_passing_lines(parsed: DataFrame, checked: DataFrame) -> DataFrame:
+    """The lines of each file's latest delivery that passes ``delivery_check``, one row per line.
+
+    A delivery with a malformed line leaves what was delivered before it; one with only a header
+    replaces it by nothing.
+    """
+    latest = checked.where("passes").groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+    lines = parsed.join(latest, ["file_name", "received_at"])
+    columns = ["file_name", "line_no", "received_at", *[name for name, _ in ORDER_FIELDS]]
+    return lines.select(columns).dropDuplicates(["file_name", "line_no"])
+
+
 def latest_versions(product_lines: DataFrame) -> DataFrame:
     """Latest delivered version of each sized product.
 

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.plans import feeds as jobs
 from basketlens.sources import feeds
 
 FEED_SCHEMA = "file_name string, feed string, line_no int, received_at timestamp, raw_line string"
@@ -60,6 +61,30 @@ def test_delivery_check_and_strict_load(feed):
     assert feeds.strict_load(parsed, "a.csv", T2).count() == 1
 
 
+def test_only_whole_deliveries_are_loaded(spark):
+    # Made-up deliveries: c.csv is delivered well, then broken; d.csv only broken; e.csv well, then only its header.
+    good, broken = "0,o1,2023-01-01,c{},1,5,DK0001,Online,P-1", "1,o1,2023-01-01,c1,x,5,DK0001,Online,P-1"
+    rows = [("c.csv", 1, T1, HEADER), ("c.csv", 2, T1, good.format(1)), ("c.csv", 3, T1, good.format(2)), ("c.csv", 3, T1, good.format(2))]
+    rows += [("c.csv", 1, T2, HEADER), ("c.csv", 2, T2, good.format(3)), ("c.csv", 3, T2, broken)]
+    rows += [("d.csv", 1, T1, HEADER), ("d.csv", 2, T1, broken), ("e.csv", 1, T1, HEADER), ("e.csv", 2, T1, good.format(4)), ("e.csv", 1, T2, HEADER)]
+    rows += [("f.csv", 1, T1, HEADER), ("f.csv", 2, T1, good.format(5)), ("f.csv", 1, T2, HEADER), ("f.csv", 2, T2, good.format(6))]
+    feed = spark.createDataFrame([(f, "order", n, t, raw) for f, n, t, raw in rows], FEED_SCHEMA)
+    parsed = feeds.parse_order_lines(feed)
+    checked = feeds.delivery_check(parsed, feeds.headers(feed))
+    found = {(r.file_name, r.received_at): (r.data_lines, r.malformed_lines, r.passes) for r in checked.collect()}
+    assert found["e.csv", T2] == (0, 0, True) and found["c.csv", T2] == (2, 1, False) and len(found) == 7
+    loaded = feeds.latest_passing_lines(parsed, checked).collect()
+    assert sorted((r.file_name, r.line_no, r.consumer_id) for r in loaded) == [("c.csv", 2, "c1"), ("c.csv", 3, "c2"), ("f.csv", 2, "c6")]
+
+
+def test_loaded_lines_are_those_of_passing_deliveries(spark, sf01):
+    loaded = jobs.load_order_files_strict(spark, sf01).groupBy("file_name", "received_at").count().collect()
+    checked = {(r.file_name, r.received_at): r for r in jobs.order_file_strict_check(spark, sf01).collect()}
+    assert loaded and all(checked[r.file_name, r.received_at].passes for r in loaded)
+    assert all(checked[r.file_name, r.received_at].data_lines == r["count"] for r in loaded)
+    assert len({r.file_name for r in loaded}) == len(loaded)
+
+
 def test_latest_product_version_wins_in_any_order(spark):
     rows = [
         ("p1.csv", 2, T1, "A-1", "A", "1", "1", "1", "3", "sea"),
