@@ -155,6 +155,7 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
     """Fit models on about 400 documents of each language (two thirds of a smaller one), and calibrate them on about 200 others.
 
     The documents are drawn by a hash of doc_id; rows without language, text or doc_id are left out.
+    Where none is left, the models know no language, and every text is ``und``.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     sizes = rows.groupBy("lang").count().withColumnRenamed("lang", "of")
@@ -172,7 +173,7 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
     drawn = rows.where(F.col("place") < fitted).select("lang", "text")
     counts = drawn.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:
-        raise ValueError("no document with a language to learn from")
+        return Models([], [], [], [], [])
     models = _fit(counts)
     others = rows.where((F.col("place") >= fitted) & (F.col("place") < fitted + CALIBRATED)).select("lang", "text")
     shared = docs.sparkSession.sparkContext.broadcast(models)
@@ -196,6 +197,9 @@ def identify(docs: DataFrame, models: Models, doc_id: str = "doc_id", text: str
     the text is probably in none of the known ones.  Null texts and texts without letters get ``und``,
     score 0, null bits, and aren't accepted.  One row per row of ``docs``.
     """
+    if not models.languages:
+        nothing = {"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "bits": F.lit(None).cast("double"), "accepted": F.lit(False)}
+        return docs.select(F.col(doc_id).cast("long").alias("doc_id"), *[c.alias(name) for name, c in nothing.items()])
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

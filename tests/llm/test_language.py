@@ -35,6 +35,13 @@ def test_held_out_sentences_and_odd_texts(spark):
     assert sum(found[i].accepted for i, *_ in fresh) >= 285
 
 
+def test_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "the house", None), (2, None, "en")], "doc_id long, text string, lang string")
+    models = language.train(docs)
+    assert [tuple(r) for r in language.identify(docs, models).orderBy("doc_id").collect()] == [(i, "und", 0.0, None, False) for i in (1, 2)]
+    assert language.identify(docs.limit(0), language.train(docs.limit(0))).count() == 0
+
+
 def test_probabilities_sum_to_one():
     grams = np.concatenate([language._grams(t) for _, t, _ in _docs(30, 3)])
     different, n = np.unique(grams, return_counts=True)
