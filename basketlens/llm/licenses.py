@@ -34,6 +34,13 @@ NOTICES = {
     "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "licensed under the Mozilla Public License, version 2.0"],
 }
+#: Notices of licences that aren't named themselves.  Knowing them keeps them from being taken for one of the above.
+SIMILAR = {
+    "Apache-1.1": ["Licensed under the Apache License, Version 1.1", "The Apache Software License, Version 1.1"],
+    "EPL-2.0": ["licensed under the Eclipse Public License, version 2.0", "subject to the terms of the Eclipse Public License, v. 2.0"],
+    "LGPL-2.1": ["licensed under the GNU Lesser General Public License, version 2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"],
+    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"],
+}
 #: Longer paragraphs are judged in windows of so many words that overlap by half, which no notice exceeds.
 WINDOW = 60
 #: Share of a notice's word pairs that confirms a prediction, and paragraphs drawn for counterexamples.
@@ -190,11 +197,11 @@ def _confirmed(window: list[str]) -> set[str]:
     return found
 
 
-_TEMPLATES = {family: [_pairs(_WORD.findall(n.lower())) for n in notices] for family, notices in NOTICES.items()}
+_TEMPLATES = {family: [_pairs(_WORD.findall(n.lower())) for n in notices] for family, notices in (NOTICES | SIMILAR).items()}
 
 
 def scan(docs: DataFrame, classifier: Classifier, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``licenses`` (confirmed families, sorted) and ``unconfirmed`` (named, but like no notice) of each whole text.
+    """``doc_id``, ``licenses`` (confirmed families of ``NOTICES``, sorted) and ``unconfirmed`` (named, but like no notice) of each whole text.
 
     Null texts and texts without notices have empty lists.  One row per row of ``docs``.
     """

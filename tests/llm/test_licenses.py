@@ -53,3 +53,12 @@ def test_several_notices_in_a_line(spark):
     plain = spark.createDataFrame([(" ".join(WORDS[i:] + WORDS[:i]),) for i in range(len(WORDS))], "text string")
     found = {r.doc_id: r.licenses for r in licenses.scan(docs, licenses.train(plain)).collect()}
     assert not {i: (found[i], expected[i]) for i in expected if found[i] != expected[i]}
+
+
+def test_similar_licences_are_not_taken_for_known_ones(spark):
+    texts = ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License, version 2.1", "Apache License, Version 1.1", "Eclipse Public License, version 2.0"]
+    texts += [f"This library is licensed under the {t}." for t in texts] + [n for notices in licenses.SIMILAR.values() for n in notices]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plain = spark.createDataFrame([(" ".join(WORDS[i:] + WORDS[:i]),) for i in range(len(WORDS))], "text string")
+    found = {texts[r.doc_id]: r.licenses for r in licenses.scan(docs, licenses.train(plain)).collect()}
+    assert not {t: names for t, names in found.items() if names}
