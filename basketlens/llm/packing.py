@@ -1,8 +1,9 @@
 """Pack documents into training sequences of several permitted lengths by best fit.
 
 Pieces of documents go into the open sequence that they fill best, longest pieces first.  When a piece
-fits into none, a sequence of the length that costs least per word is opened, given the words that are
-still to come.  In the end each sequence shrinks to the shortest permitted length that holds its contents.
+fits into none, a sequence is opened in which words cost least: for each permitted length, the pieces still to
+come tell how far it would be filled, and ``Cost`` what it takes to train on it.  In the end each sequence
+shrinks to the shortest permitted length that holds its contents.
 
 The pieces are dealt by hash into groups of about equal size, each packed in one task.  With thousands of
 pieces to a group, groups cost next to no space.
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,19 +22,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTHS = (256, 512, 1024, 2048)
-#: What a sequence costs besides its length, in words: a long one saves overhead, a short one padding.
-OVERHEAD = 16
 #: Words that are packed together in one group.
 GROUP = 4_000_000
 
 
-def best_fit(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS, overhead: float = OVERHEAD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Cost:
+    """What it takes to train on a sequence, in words that cost nothing but themselves.
+
+    Each sequence has an ``overhead``, which speaks for long ones.  Attention speaks for short ones: its cost grows
+    with the square of the length, and at ``attention`` words is as high as that of all else.
+    """
+
+    overhead: float = 16
+    attention: float = 8192
+
+    def __call__(self, length: int) -> float:
+        return self.overhead + length + length**2 / self.attention
+
+
+def _filled(room: int, ascending: np.ndarray, ends: np.ndarray, left: int) -> int:
+    """Words that the first ``left`` of the sizes put into ``room``, the largest that fits first; ``ends`` are running sums from 0."""
+    free = room
+    while left := min(left, int(ascending.searchsorted(free, "right"))):
+        rest = int(ends.searchsorted(ends[left] - free))  # pieces from here to ``left`` fit together
+        free -= int(ends[left] - ends[rest])
+        left = rest
+    return room - free
+
+
+def best_fit(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS, cost: Cost = Cost()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pack sizes that are sorted in descending order, the largest no longer than the greatest length.
 
     Returns for each piece its sequence (from 0) and its place in it, and for each sequence its length.
     """
     lengths = tuple(sorted(lengths))
-    to_come = int(sizes.sum())
+    costs = {n: cost(n) for n in lengths}
+    ascending = sizes[::-1].copy()
+    ends = np.r_[0, np.cumsum(ascending)]
     bins, offsets = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
     used: list[int] = []
     opened: list[int] = []
@@ -46,14 +73,13 @@ def best_fit(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS, overhead: fl
             if not by_room[room]:
                 del by_room[room], rooms[at]
         else:
-            # cost per word, if what is still to come fills the sequence as far as it goes
-            room = min((n for n in lengths if n >= size), key=lambda n: ((n + overhead) / max(1, min(n, to_come)), n))
+            left = len(sizes) - i - 1
+            room = min((n for n in lengths if n >= size), key=lambda n: (costs[n] / (size + _filled(n - size, ascending, ends, left)), n))
             which = len(used)
             used.append(0)
             opened.append(room)
         bins[i], offsets[i] = which, used[which]
         used[which] += size
-        to_come -= size
         left = room - size
         if left:
             if left not in by_room:
@@ -81,7 +107,7 @@ def _pieces(longest: int):
     return cut
 
 
-def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lengths: tuple[int, ...] = LENGTHS, overhead: float = OVERHEAD, with_text: bool = True) -> DataFrame:
+def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lengths: tuple[int, ...] = LENGTHS, cost: Cost = Cost(), with_text: bool = True) -> DataFrame:
     """All words of ``docs``, packed: one row per piece of a document.
 
     Columns: ``doc_id``; ``piece``, from 0 within the document; ``n_words``; ``sequence_id``; ``length``, the
@@ -101,7 +127,7 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lengths: t
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["n_words", "doc_id", "piece"], ascending=[False, True, True], kind="stable", ignore_index=True)
-        bins, offsets, held = best_fit(rows["n_words"].to_numpy(), lengths, overhead)
+        bins, offsets, held = best_fit(rows["n_words"].to_numpy(), lengths, cost)
         group = int(rows["group"].iloc[0])
         return rows.drop(columns="group").assign(sequence_id=(group << 32) + bins, length=held[bins], position=offsets)
 

@@ -25,6 +25,36 @@ def test_small_cases(sizes, expected):
     assert sorted(packing.best_fit(np.array(sizes, int))[2].tolist()) == expected
 
 
+def _least_cost(sizes, cost):
+    """The lowest cost of all ways to pack the sizes."""
+
+    def go(left, used):
+        if not left:
+            return sum(cost(min(n for n in packing.LENGTHS if n >= words)) for words in used)
+        size, *rest = left
+        ways = [used[:i] + [words + size] + used[i + 1 :] for i, words in enumerate(used) if words + size <= max(packing.LENGTHS)]
+        return min(go(rest, way) for way in [*ways, [*used, size]])
+
+    return go(sizes, [])
+
+
+def test_costs_next_to_the_least_of_all_packings():
+    draw, cost, ratios = random.Random(6), packing.Cost(), []
+    for _ in range(150):
+        sizes = sorted((draw.randint(1, draw.choice([200, 900, 2048])) for _ in range(draw.randint(1, 7))), reverse=True)
+        found = sum(map(cost, packing.best_fit(np.array(sizes))[2].tolist()))
+        ratios.append(found / _least_cost(sizes, cost))
+    assert min(ratios) > 0.999 and max(ratios) < 1.25 and np.mean(ratios) < 1.01
+
+
+def test_costs_choose_between_lengths():
+    draw = np.random.default_rng(7)
+    sizes = np.sort(np.minimum(draw.lognormal(5, 1, 5000).astype(int) + 1, 2048))[::-1]
+    shares = [np.bincount(np.searchsorted(packing.LENGTHS, packing.best_fit(sizes, cost=cost)[2]), minlength=4) for cost in (packing.Cost(), packing.Cost(500, 1e9))]
+    assert (shares[0] > 50).all()  # each length has its use
+    assert shares[1][3] > 0.95 * shares[1].sum()  # where sequences are dear and attention is free, long ones are best
+
+
 def test_every_word_once(spark):
     draw = random.Random(2)
     texts = [" ".join(f"w{draw.randrange(99)}" for _ in range(draw.choice([1, 40, 300, 2048, 5000]))) for _ in range(120)]
