@@ -6,6 +6,10 @@ rows afterwards, so wide tables never cost one pass per column.
 
 from __future__ import annotations
 
+from itertools import accumulate
+from math import inf, isfinite
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -138,7 +142,16 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def kendall_tau_b(df: DataFrame, x: str, y: str) -> DataFrame:
+def _in_ranges(values: DataFrame, col: str, ranges: int) -> DataFrame:
+    """Add ``<col>_range``: numbers of consecutive value ranges that hold about equally many rows each."""
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = values.approxQuantile(col, shares, 0.1 / ranges)
+    inner = sorted({b for b in bounds if isfinite(b)}) or [0.0]
+    bucket = Bucketizer(splits=[-inf, *inner, inf], inputCol=col, outputCol=f"{col}_range", handleInvalid="keep")
+    return bucket.transform(values).withColumn(f"{col}_range", F.col(f"{col}_range").cast("int"))
+
+
+def kendall_tau_b(df: DataFrame, x: str, y: str, ranges: int = 200) -> DataFrame:
     """Exact Kendall tau-b without a row-level self-join.
 
     Rows collapse into cells ``(x, y, count)``.  x is replaced by its dense rank r.
@@ -149,57 +162,52 @@ def kendall_tau_b(df: DataFrame, x: str, y: str) -> DataFrame:
     lie below and above its y, which is its contribution to C - D.  Each pair is
     counted at exactly one bit, so S = C - D is exact, with O(cells * log(ranks)) work.
     Tied-pair counts come from per-value counts.
+
+    Ranks and running counts are taken within value ranges, to which what lies in the
+    ranges before is added: no task sorts more than about one in ``ranges`` of the values.
     """
     complete = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
     )
     cells = complete.groupBy("x", "y").agg(F.count(F.lit(1)).alias("c")).cache()
     try:
-        xs = cells.groupBy("x").agg(F.sum("c").alias("nx"))
-        ranked_x = xs.withColumn("r", F.dense_rank().over(Window.orderBy("x")) - 1)
-        totals = xs.agg(
-            F.sum("nx").alias("n"),
-            F.sum(F.col("nx").cast("double") * (F.col("nx") - 1) / 2).alias("tx"),
-            F.max("x").alias("_mx"),
-            F.count(F.lit(1)).alias("levels"),
-        ).first()
-        n = totals["n"] or 0
-        levels = totals["levels"] or 0
-        ty = cells.groupBy("y").agg(F.sum("c").alias("ny")).agg(
-            F.sum(F.col("ny").cast("double") * (F.col("ny") - 1) / 2).alias("ty")
-        ).first()["ty"]
-        spark = df.sparkSession
+        tied = lambda n: F.sum(F.col(n).cast("double") * (F.col(n) - 1) / 2)
+        xs = _in_ranges(cells.groupBy("x").agg(F.sum("c").alias("nx")), "x", ranges)
+        held = xs.groupBy("x_range").agg(F.count(F.lit(1)).alias("levels"), F.sum("nx").alias("n"), tied("nx").alias("tx"))
+        held = sorted(held.collect())  # one row per range
+        n, tx = sum(r["n"] for r in held), sum(r["tx"] for r in held)
         if n < 2:
-            return spark.createDataFrame([(n, None)], "n BIGINT, kendall_tau_b DOUBLE")
-        bits = max(1, (levels - 1).bit_length())
-        ranks = ranked_x.select("x", "r")
-        with_rank = cells.join(ranks, "x")
-        exploded = with_rank.select(
-            "y", "c", "r", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("b")
-        ).select(
-            "b",
-            F.expr("shiftright(r, b + 1)").alias("prefix"),
-            F.expr("shiftright(r, b) & 1").alias("upper"),
-            "y",
-            "c",
+            return df.sparkSession.createDataFrame([(n, None)], "n BIGINT, kendall_tau_b DOUBLE")
+        ty = cells.groupBy("y").agg(F.sum("c").alias("ny")).agg(tied("ny")).first()[0]
+        starts = list(accumulate((r["levels"] for r in held), initial=0))
+        before = df.sparkSession.createDataFrame([(r["x_range"], at) for r, at in zip(held, starts)], "x_range INT, before BIGINT")
+        place = F.dense_rank().over(Window.partitionBy("x_range").orderBy("x")) - 1
+        ranks = xs.withColumn("place", place).join(F.broadcast(before), "x_range")
+        ranks = ranks.select("x", (F.col("before") + F.col("place")).alias("r"))
+
+        bits = F.sequence(F.lit(0), F.lit(max(1, (starts[-1] - 1).bit_length()) - 1))
+        by_bit = _in_ranges(cells, "y", ranges).join(ranks, "x").select("y", "y_range", "c", "r", F.explode(bits).alias("b"))
+        upper = F.expr("shiftright(r, b) & 1") == 1
+        halves = by_bit.groupBy("b", F.expr("shiftright(r, b + 1)").alias("prefix"), "y_range", "y").agg(
+            F.sum(F.when(upper, 0).otherwise(F.col("c"))).cast("double").alias("lower"),
+            F.sum(F.when(upper, F.col("c")).otherwise(0)).cast("double").alias("upper"),
         )
-        grouped = exploded.groupBy("b", "prefix", "y").agg(
-            F.sum(F.when(F.col("upper") == 0, F.col("c")).otherwise(0)).alias("lower_c"),
-            F.sum(F.when(F.col("upper") == 1, F.col("c")).otherwise(0)).alias("upper_c"),
-        )
-        w_all = Window.partitionBy("b", "prefix")
-        w_before = w_all.orderBy("y").rowsBetween(Window.unboundedPreceding, -1)
-        contrib = grouped.select(
-            F.col("upper_c").cast("double").alias("u"),
-            F.coalesce(F.sum("lower_c").over(w_before), F.lit(0)).cast("double").alias("below"),
-            F.sum("lower_c").over(w_all).cast("double").alias("lower_total"),
-            F.col("lower_c").cast("double").alias("same"),
-        )
-        s = contrib.agg(F.sum(F.col("u") * (F.col("below") - (F.col("lower_total") - F.col("below") - F.col("same"))))).first()[0] or 0.0
+
+        def below(*group: str, order: str) -> Column:
+            earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+            return F.coalesce(F.sum("lower").over(earlier), F.lit(0.0))
+
+        # with l lower rows in a group, an upper row has below - above = 2 * below + same - l
+        group = ["b", "prefix"]
+        within = halves.withColumn("twice", F.col("upper") * (2 * below(*group, "y_range", order="y") + F.col("lower")))
+        sums = [F.sum(c).alias(c) for c in ("twice", "lower", "upper")]
+        per_range = within.groupBy(*group, "y_range").agg(*sums)
+        across = per_range.withColumn("twice", F.col("twice") + 2 * F.col("upper") * below(*group, order="y_range"))
+        s = across.groupBy(*group).agg(*sums).agg(F.sum(F.col("twice") - F.col("upper") * F.col("lower"))).first()[0]
     finally:
         cells.unpersist()
     n0 = n * (n - 1) / 2.0
-    denom = (n0 - float(totals["tx"])) * (n0 - float(ty))
+    denom = (n0 - tx) * (n0 - ty)
     tau = s / denom ** 0.5 if denom > 0 else None
     return df.sparkSession.createDataFrame([(n, tau)], "n BIGINT, kendall_tau_b DOUBLE")
 

@@ -41,6 +41,15 @@ def test_kendall_matches_brute_force(spark, seed):
     assert (got["kendall_tau_b"] is None and tau is None) or got["kendall_tau_b"] == pytest.approx(tau, abs=1e-12)
 
 
+@pytest.mark.parametrize("ranges", [2, 7, 1000])
+def test_kendall_over_value_ranges(spark, ranges):
+    rnd = random.Random(ranges)
+    rows = [(x, x * rnd.choice([0.5, 1.0, 1.0]) + rnd.choice([0.0, -0.0, rnd.gauss(0, 40)])) for x in (rnd.gauss(0, 30) for _ in range(400))]
+    rows += rows[:50] + [(float("-inf"), 1.0), (float("inf"), float("inf")), (0.0, 0.0), (-0.0, 3.0)]
+    got = kendall_tau_b(spark.createDataFrame(rows, "q double, v double"), "q", "v", ranges).first()
+    assert got["kendall_tau_b"] == pytest.approx(_brute_tau(rows)[1], abs=1e-12)
+
+
 def test_constant_columns_give_null_not_error(spark):
     df = spark.createDataFrame([(1, 1.0), (1, 2.0), (1, 3.0)], "q int, v double")
     assert pearson(df, "q", "v").first()["pearson"] is None
