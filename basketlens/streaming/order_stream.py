@@ -8,7 +8,8 @@ Deliveries land as Parquet files in a landing folder (one folder per delivery).
    (the clean table is partitioned by file name, so only the batch's files are read);
 3. writes the new clean lines and the malformed lines under ``batch_id=<id>``;
 4. folds the new lines into the daily net value table and into the per-consumer
-   partial aggregates, writing the next version of each (``version=<id>``).
+   partial aggregates, rewriting only the buckets that hold the batch's days and
+   consumers (``keyed_state``).
 
 Every output of a batch is written to a path named by the batch id with overwrite
 semantics, and every fold reads only versions older than the batch.  If a batch is
@@ -21,7 +22,6 @@ wins, sums, maxima), so batch boundaries and arrival order do not change results
 from __future__ import annotations
 
 import posixpath
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,34 +32,12 @@ from basketlens.operators.enrich import enrich_lines
 from basketlens.operators.features import consumer_partials, features_from_partials, merge_partials
 from basketlens.sources import feeds
 from basketlens.sources.tables import FEED_COLUMNS
+from basketlens.streaming.keyed_state import KeyedState, finished
 
 FEED_SCHEMA = "file_name string, feed string, line_no int, received_at timestamp, raw_line string"
 CLEAN_COLUMNS = ["file_name", "line_no"] + [name for name, _ in feeds.ORDER_FIELDS]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        m = re.fullmatch(rf"{prefix}=(\d+)", st.getPath().getName())
-        if m and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def latest_version_before(spark: SparkSession, root: str, before: int | None = None, prefix: str = "version") -> int | None:
-    versions = [v for v in _versions(spark, root, prefix) if before is None or v < before]
-    return versions[-1] if versions else None
-
-
 def stage_deliveries(feed: DataFrame, landing_dir: str, feed_kind: str = feeds.ORDER_FEED) -> str:
     """Lay delivered lines out as landing files, one folder per delivery, as an upstream system would."""
     deliveries = feed.where(F.col("feed") == feed_kind).withColumn(
@@ -78,11 +56,14 @@ class OrderStream:
     """Paths and batch logic of one streaming ingestion (see module docstring)."""
 
     def __init__(self, spark: SparkSession, root: str, products: DataFrame | None = None,
-                 reference_date: str = "2024-01-01"):
+                 reference_date: str = "2024-01-01", buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.products = products
         self.reference_date = reference_date
+        self.daily = KeyedState(spark, posixpath.join(self.root, "daily_net_value"), "sellout_date", buckets=8)
+        self.partials = KeyedState(spark, posixpath.join(self.root, "consumer_partials"), "consumer_id", buckets)
+        self.features = KeyedState(spark, posixpath.join(self.root, "consumer_features"), "consumer_id", buckets)
 
     # paths
     @property
@@ -93,18 +74,6 @@ class OrderStream:
     def quarantine_dir(self) -> str:
         return posixpath.join(self.root, "quarantine")
 
-    @property
-    def daily_dir(self) -> str:
-        return posixpath.join(self.root, "daily_net_value")
-
-    @property
-    def partials_dir(self) -> str:
-        return posixpath.join(self.root, "consumer_partials")
-
-    @property
-    def features_dir(self) -> str:
-        return posixpath.join(self.root, "consumer_features")
-
     @property
     def checkpoint_dir(self) -> str:
         return posixpath.join(self.root, "_checkpoint")
@@ -120,10 +89,7 @@ class OrderStream:
         return reader.parquet(*paths).select(*CLEAN_COLUMNS)
 
     def _previous_clean(self, batch_id: int, files: list[str]) -> DataFrame | None:
-        fs, p = _fs(self.spark, self.clean_dir)
-        if not fs.exists(p):
-            return None
-        earlier = [b for b in _versions(self.spark, self.clean_dir, "batch_id") if b < batch_id]
+        earlier = [b for b in finished(self.spark, self.clean_dir, "batch_id") if b < batch_id]
         if not earlier:
             return None
         paths = [posixpath.join(self.clean_dir, f"batch_id={b}") for b in earlier]
@@ -161,38 +127,27 @@ class OrderStream:
             .groupBy("sellout_date")
             .agg(F.sum("v").alias("net_value_dkk"), F.count(F.lit(1)).alias("lines"))
         )
-        prev_v = latest_version_before(self.spark, self.daily_dir, batch_id)
-        merged = batch_days
-        if prev_v is not None:
-            prev = self.spark.read.parquet(posixpath.join(self.daily_dir, f"version={prev_v}"))
-            merged = (
-                prev.unionByName(batch_days)
-                .groupBy("sellout_date")
-                .agg(F.sum("net_value_dkk").alias("net_value_dkk"), F.sum("lines").alias("lines"))
-            )
-        merged.write.mode("overwrite").parquet(posixpath.join(self.daily_dir, f"version={batch_id}"))
+
+        def add(old: DataFrame | None, days: DataFrame) -> DataFrame:
+            both = old.unionByName(days) if old else days
+            return both.groupBy("sellout_date").agg(*[F.sum(c).alias(c) for c in ("net_value_dkk", "lines")])
+
+        self.daily.update(batch_days, batch_id, add)
 
     def _fold_features(self, added: DataFrame, batch_id: int) -> None:
         lines = added.withColumn("line_index", F.lit(None).cast("bigint"))
-        batch_partials = consumer_partials(enrich_lines(lines, self.products))
-        prev_v = latest_version_before(self.spark, self.partials_dir, batch_id)
-        if prev_v is None:
-            state = batch_partials
-        else:
-            prev = self.spark.read.parquet(posixpath.join(self.partials_dir, f"version={prev_v}"))
-            state = merge_partials(prev.unionByName(batch_partials))
-        state_path = posixpath.join(self.partials_dir, f"version={batch_id}")
-        state.write.mode("overwrite").parquet(state_path)
-        state = self.spark.read.parquet(state_path)
-        touched = batch_partials.select("consumer_id").distinct()
-        updated = features_from_partials(state.join(touched, "consumer_id", "left_semi"), self.reference_date)
-        prev_f = latest_version_before(self.spark, self.features_dir, batch_id)
-        if prev_f is None:
-            features = updated
-        else:
-            old = self.spark.read.parquet(posixpath.join(self.features_dir, f"version={prev_f}"))
-            features = old.join(touched, "consumer_id", "left_anti").unionByName(updated)
-        features.write.mode("overwrite").parquet(posixpath.join(self.features_dir, f"version={batch_id}"))
+        changes = consumer_partials(enrich_lines(lines, self.products)).cache()
+        try:
+            touched = self.partials.buckets_of(changes)
+            self.partials.update(changes, batch_id, lambda old, new: merge_partials(old.unionByName(new)) if old else new, touched)
+            state = self.partials.read(batch_id + 1, touched)
+            if state is not None:
+                consumers = changes.select("consumer_id").distinct()
+                updated = features_from_partials(state.join(consumers, "consumer_id", "left_semi"), self.reference_date)
+                others = lambda old: old.join(consumers, "consumer_id", "left_anti")
+                self.features.update(updated, batch_id, lambda old, new: others(old).unionByName(new) if old else new)
+        finally:
+            changes.unpersist()
 
     # driving the stream
     def run(self, landing_dir: str, max_files_per_trigger: int = 64, feed_schema=None) -> None:
@@ -216,20 +171,18 @@ class OrderStream:
 
     # results
     def clean_lines(self) -> DataFrame:
-        paths = [posixpath.join(self.clean_dir, f"batch_id={b}") for b in _versions(self.spark, self.clean_dir, "batch_id")]
+        paths = [posixpath.join(self.clean_dir, f"batch_id={b}") for b in finished(self.spark, self.clean_dir, "batch_id")]
         return self._read_clean(*paths) if paths else self.spark.createDataFrame([], self._clean_schema())
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_dir)
 
     def daily_net_value(self) -> DataFrame:
-        v = latest_version_before(self.spark, self.daily_dir)
-        if v is None:
-            return self.spark.createDataFrame([], "sellout_date DATE, net_value_dkk DOUBLE, lines BIGINT")
-        return self.spark.read.parquet(posixpath.join(self.daily_dir, f"version={v}"))
+        days = self.daily.read()
+        return self.spark.createDataFrame([], "sellout_date DATE, net_value_dkk DOUBLE, lines BIGINT") if days is None else days
 
     def consumer_features(self) -> DataFrame:
-        v = latest_version_before(self.spark, self.features_dir)
-        if v is None:
+        found = self.features.read()
+        if found is None:
             raise RuntimeError("no consumer features yet")
-        return self.spark.read.parquet(posixpath.join(self.features_dir, f"version={v}"))
+        return found
