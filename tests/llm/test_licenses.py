@@ -55,10 +55,40 @@ def test_several_notices_in_a_line(spark):
     assert not {i: (found[i], expected[i]) for i in expected if found[i] != expected[i]}
 
 
-def test_similar_licences_are_not_taken_for_known_ones(spark):
-    texts = ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License, version 2.1", "Apache License, Version 1.1", "Eclipse Public License, version 2.0"]
-    texts += [f"This library is licensed under the {t}." for t in texts] + [n for notices in licenses.SIMILAR.values() for n in notices]
+def _found(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     plain = spark.createDataFrame([(" ".join(WORDS[i:] + WORDS[:i]),) for i in range(len(WORDS))], "text string")
-    found = {texts[r.doc_id]: r.licenses for r in licenses.scan(docs, licenses.train(plain)).collect()}
-    assert not {t: names for t, names in found.items() if names}
+    return {texts[r.doc_id]: r.licenses for r in licenses.scan(docs, licenses.train(plain)).collect()}
+
+
+def test_similar_licences_are_not_taken_for_each_other(spark):
+    names = {
+        "GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "Apache License, Version 1.1": "Apache-1.1",
+        "Eclipse Public License, version 2.0": "EPL-2.0",
+    }
+    expected = {f"This library is licensed under the {name}.": [family] for name, family in names.items()}
+    found = _found(spark, [*expected, *names])
+    assert {text: found[text] for text in expected} == expected
+    assert all(set(found[name]) <= {family} for name, family in names.items())  # a name alone is no notice
+
+
+def test_tags(spark):
+    tag = "SPDX-License-Identifier:"
+    expected = {f"{tag} {name}": [family] for family in licenses.NOTICES for name in licenses.TAGS.get(family, [family])}
+    expected |= {
+        f"// {tag} GPL-2.0+\nint main() {{}}": ["GPL-2.0"],
+        f"# {tag} (MIT OR Apache-2.0)\nimport os": ["Apache-2.0", "MIT"],
+        f"/* {tag} LGPL-2.1-or-later AND BSD-3-Clause */": ["BSD", "LGPL-2.1"],
+        f"{tag} Zlib": [],
+        "the MIT campus": [],
+    }
+    found = _found(spark, list(expected))
+    assert not {text: (found[text], names) for text, names in expected.items() if found[text] != names}
+
+
+def test_unknown_licences(spark):
+    # Names of licences made up for the test.
+    texts = ["Licensed under the Harbour Public License, version 2.0", "Released under the Lantern License", "subject to the terms of the Orchard License, v. 4.0"]
+    assert not any(_found(spark, texts).values())
