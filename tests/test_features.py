@@ -80,6 +80,15 @@ def test_busy_consumers_are_spread(enriched, monkeypatch):
         assert _rows(consumer_features(enriched, returns_in_preferences=returns, spread=busy)) == _rows(consumer_features(enriched, returns_in_preferences=returns))
 
 
+def test_more_lines_mean_more_tasks(enriched, monkeypatch):
+    monkeypatch.setattr(features, "LINES_PER_TASK", 4)
+    known = enriched.where("consumer_id IS NOT NULL").count()
+    tasks = features.tasks_for(enriched)
+    assert tasks == -(-known // 4) > 1 and features.tasks_for(enriched, 4) == known
+    found = consumer_features(enriched, tasks=tasks)
+    assert found.rdd.getNumPartitions() == tasks and _rows(found) == EDGE_FEATURES
+
+
 def test_clean_inside_the_aggregate_matches(enriched):
     fused = consumer_features(enriched, "2024-01-01", clean=True)
     separate = clean_feature_table(consumer_features(enriched, "2024-01-01"))
