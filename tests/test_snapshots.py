@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.columns import sale_date
 from basketlens.operators.drift import drift
-from basketlens.operators.features import consumer_features
+from basketlens.operators.features import consumer_features, consumer_partials
 from basketlens.plans import snapshots
 from basketlens.plans.lines import enriched_lines
 from tests.oracle import normalise
@@ -37,6 +37,14 @@ def test_one_date_is_built_again_alone(spark, odd_dir, scratch_dir):
     assert normalise(sorted(spark.read.parquet(scratch_dir).collect(), key=str)) == normalise(before)
 
 
+def test_files_of_a_date_grow_in_number(spark, odd_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(snapshots, "tasks_for", lambda lines, copies: 60 * 40)
+    monkeypatch.setattr(snapshots, "consumer_partials", lambda *args, tasks, **more: consumer_partials(*args, **more))
+    snapshots.write_snapshots(spark, odd_dir, scratch_dir, DATES[2:])
+    files = [f for f in os.listdir(os.path.join(scratch_dir, f"reference_date={DATES[2]}")) if f.endswith(".parquet")]
+    assert len(files) > 8
+
+
 def test_drift(spark):
     rng = np.random.default_rng(5)
     then = [(float(x), int(n), str(c)) for x, n, c in zip(rng.normal(size=400), rng.integers(0, 9, 400), rng.integers(0, 5, 400))]
