@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.operators.features import FEATURE_COLUMNS, NUMERIC_FEATURES
+from basketlens.session import checkpoint
 
 
 def drift(then: DataFrame, now: DataFrame, ordered: list[str] = NUMERIC_FEATURES, features: list[str] = FEATURE_COLUMNS[1:]) -> DataFrame:
@@ -31,6 +32,7 @@ def drift(then: DataFrame, now: DataFrame, ordered: list[str] = NUMERIC_FEATURES
         return table.select(F.inline(F.array(*items)), F.lit(1 - side).cast("long").alias("a"), F.lit(side).cast("long").alias("b"))
 
     values = stacked(then, 0).unionByName(stacked(now, 1)).groupBy("feature", "number", "text").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    values = checkpoint(values)  # read for the sizes, the ranges and the running sums
     sizes = values.groupBy("feature").agg(F.sum("a").alias("n_a"), F.sum("b").alias("n_b"), F.min("number").alias("low"), F.max("number").alias("high"))
     place = F.try_divide(F.col("number") - F.col("low"), F.col("high") - F.col("low"))
     values = values.join(F.broadcast(sizes.where("n_a > 0 AND n_b > 0")), "feature")  # one row per feature

@@ -67,5 +67,7 @@ def test_drift(spark):
 
 
 def test_drift_of_the_years(spark, sf001):
-    found = snapshots.feature_drift(spark, sf001).collect()
+    table = snapshots.feature_drift(spark, sf001)
+    assert "order_lines" not in table._jdf.queryExecution().executedPlan().toString()  # features are computed once
+    found = table.collect()
     assert len(found) == 13 and all(0 <= r.drift <= 1 for r in found)
