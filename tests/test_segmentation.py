@@ -104,6 +104,31 @@ def test_silhouette_matches_brute_force_for_several_labelings(spark):
     assert got[1]["silhouette"] == pytest.approx(_brute_silhouette(xs, labels_b), abs=1e-9)
 
 
+def test_each_pair_of_blocks_meets_once(spark, monkeypatch):
+    rng = np.random.default_rng(13)
+    x = np.round(rng.normal(size=(150, 2)), 1)
+    labels = rng.integers(0, 3, size=150).tolist()
+    df = spark.createDataFrame([(f"r{i}", *map(float, x[i]), labels[i]) for i in range(150)], "consumer_id string, a double, b double, cluster int")
+    monkeypatch.setattr(clustering, "_BLOCK_ROWS", 40)
+    monkeypatch.setattr(clustering, "_TILE", (7, 11))
+    met = spark.sparkContext.accumulator(0)
+    task = clustering._distance_sums
+
+    def counted(*args):
+        run = task(*args)
+
+        def count(key, left, right):
+            met.add(left.num_rows * right.num_rows)
+            return run(key, left, right)
+
+        return count
+
+    monkeypatch.setattr(clustering, "_distance_sums", counted)
+    got = clustering.silhouette(df, ["a", "b"]).first()["silhouette"]
+    assert got == pytest.approx(_brute_silhouette([tuple(r) for r in x], labels), abs=1e-7)
+    assert 150 * 150 / 2 < met.value < 150 * 150 * 0.7
+
+
 def test_silhouette_estimate_is_reproducible_and_close(spark):
     rng = np.random.default_rng(12)
     x = np.vstack([rng.normal(0, 1, size=(300, 2)), rng.normal(4, 1, size=(300, 2))])
