@@ -81,10 +81,11 @@ def test_busy_consumers_are_spread(enriched, monkeypatch):
 
 
 def test_more_lines_mean_more_tasks(enriched, monkeypatch):
-    monkeypatch.setattr(features, "LINES_PER_TASK", 4)
+    assert features.tasks_for(enriched) is None
+    monkeypatch.setattr(features, "LINES_PER_TASK", 1)
     known = enriched.where("consumer_id IS NOT NULL").count()
-    tasks = features.tasks_for(enriched)
-    assert tasks == -(-known // 4) > 1 and features.tasks_for(enriched, 4) == known
+    tasks = features.tasks_for(enriched, 2)
+    assert tasks == 2 * known
     found = consumer_features(enriched, tasks=tasks)
     assert found.rdd.getNumPartitions() == tasks and _rows(found) == EDGE_FEATURES
 
