@@ -129,6 +129,17 @@ def test_each_pair_of_blocks_meets_once(spark, monkeypatch):
     assert 150 * 150 / 2 < met.value < 150 * 150 * 0.7
 
 
+def test_a_block_is_one_row_that_later_steps_need_not_copy(spark):
+    points = spark.range(1000).selectExpr("array(double(id), 0.5) AS x", "array(int(id % 3)) AS labels")
+    found = clustering._blocks(points, 4).collect()
+    assert len({r["block"] for r in found}) == 4 and sum(r["n"] for r in found) == 1000
+    x = np.concatenate([np.frombuffer(r["x"]).reshape(-1, 2) for r in found])
+    assert sorted(x[:, 0]) == list(range(1000)) and set(x[:, 1]) == {0.5}
+    for r in found:
+        labels = np.frombuffer(r["labels"], np.int32)
+        assert (np.diff(labels) >= 0).all() and (labels == np.frombuffer(r["x"]).reshape(-1, 2)[:, 0] % 3).all()
+
+
 def test_silhouette_estimate_is_reproducible_and_close(spark):
     rng = np.random.default_rng(12)
     x = np.vstack([rng.normal(0, 1, size=(300, 2)), rng.normal(4, 1, size=(300, 2))])
