@@ -1,7 +1,7 @@
 """Streaming jobs over order-file deliveries.
 
-Each job lays the delivered lines out in a landing folder (one folder per
-delivery, as the upstream transfer would), runs the streaming ingestion until
+Each job lays the delivered lines out in a landing folder (one folder per day of
+arrival, as the upstream transfer would), runs the streaming ingestion until
 everything available is processed, and returns the resulting table.  Running the
 same job again on the same root resumes from its checkpoint and adds nothing.
 """

@@ -1,7 +1,8 @@
 """Streaming ingestion of order-file deliveries with incrementally maintained tables.
 
-Deliveries land as Parquet files in a landing folder (one folder per delivery).
-``readStream`` picks them up in micro-batches; ``foreachBatch`` then, per batch:
+Deliveries land as Parquet files in a landing folder (one folder per day of arrival).
+``readStream`` picks them up in micro-batches of about as many bytes, however many
+deliveries those are; ``foreachBatch`` then, per batch:
 
 1. parses the lines with the fixed order schema (same rules as the batch job);
 2. drops lines already ingested - within the batch, and against earlier batches
@@ -34,19 +35,19 @@ from basketlens.sources import feeds
 from basketlens.sources.tables import FEED_COLUMNS
 from basketlens.streaming.keyed_state import KeyedState, finished
 
+#: Bytes of landed files in a batch, about, unless their number is limited.
+BATCH_BYTES = 64 << 20
 FEED_SCHEMA = "file_name string, feed string, line_no int, received_at timestamp, raw_line string"
 CLEAN_COLUMNS = ["file_name", "line_no"] + [name for name, _ in feeds.ORDER_FIELDS]
 
 
 def stage_deliveries(feed: DataFrame, landing_dir: str, feed_kind: str = feeds.ORDER_FEED) -> str:
-    """Lay delivered lines out as landing files, one folder per delivery, as an upstream system would."""
-    deliveries = feed.where(F.col("feed") == feed_kind).withColumn(
-        "delivery", F.concat_ws("_", F.date_format("received_at", "yyyyMMddHHmmssSSS"), F.col("file_name"))
-    )
+    """Lay delivered lines out as landing files, one folder per day of arrival, as an upstream system would."""
+    deliveries = feed.where(F.col("feed") == feed_kind).withColumn("received_on", F.to_date("received_at"))
     (
-        deliveries.repartition("delivery")
+        deliveries.repartition("received_on")
         .write.mode("append")
-        .partitionBy("delivery")
+        .partitionBy("received_on")
         .parquet(landing_dir)
     )
     return landing_dir
@@ -150,12 +151,16 @@ class OrderStream:
             changes.unpersist()
 
     # driving the stream
-    def run(self, landing_dir: str, max_files_per_trigger: int = 64, feed_schema=None) -> None:
-        """Process everything available in the landing folder, then stop (restartable)."""
+    def run(self, landing_dir: str, max_files_per_trigger: int | None = None, feed_schema=None) -> None:
+        """Process everything available in the landing folder, then stop (restartable).
+
+        A batch has about ``BATCH_BYTES``, or up to ``max_files_per_trigger`` files.
+        """
         schema = feed_schema or self.spark.read.parquet(landing_dir).schema
+        limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
         stream = (
             self.spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option(*limit)
             .parquet(landing_dir)
             .where(F.col("feed") == feeds.ORDER_FEED)
         )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from basketlens.plans.feeds import ingest_order_files
 from basketlens.sources.tables import read_feed_files, read_products
+from basketlens.streaming import order_stream
+from basketlens.streaming.keyed_state import finished
 from basketlens.streaming.order_stream import FEED_SCHEMA, OrderStream, stage_deliveries
 from basketlens.operators.enrich import enrich_lines
 from basketlens.operators.features import consumer_features
@@ -64,3 +66,22 @@ def test_batches_without_new_lines(spark, scratch_dir):
         stream.run(landing, max_files_per_trigger=1)
         assert sorted(r.order_id for r in stream.clean_lines().collect()) == ["11", "12"]
         assert sum(r.lines for r in stream.daily_net_value().collect()) == 2
+
+
+def _small_deliveries(spark, days: int, files: int):
+    """Deliveries of one line each, made up for the test."""
+    rows = [(f"orders_{day}_{i:03d}.csv", "order", 2, dt.datetime(2022, 1, day, 12), f"0,{day}{i:03d},2022-01-05,7,1,10.5,DK0001,Online,A-50")
+            for day in range(1, days + 1) for i in range(files)]
+    return spark.createDataFrame(rows, FEED_SCHEMA)
+
+
+def test_batches_are_limited_by_bytes(spark, scratch_dir, monkeypatch):
+    """Many small deliveries make one batch; where they have more bytes than a batch takes, they make several."""
+    landing = os.path.join(scratch_dir, "landing")
+    stage_deliveries(_small_deliveries(spark, 3, 70), landing)
+    for most, batches in [(order_stream.BATCH_BYTES, 1), (1, 3)]:
+        monkeypatch.setattr(order_stream, "BATCH_BYTES", most)
+        stream = OrderStream(spark, os.path.join(scratch_dir, f"tables{most}"))
+        stream.run(landing)
+        assert len(finished(spark, stream.clean_dir, "batch_id")) == batches
+        assert [(r.lines, r.net_value_dkk) for r in stream.daily_net_value().collect()] == [(210, 2205.0)]
