@@ -6,7 +6,8 @@ deliveries those are; ``foreachBatch`` then, per batch:
 
 1. parses the lines with the fixed order schema (same rules as the batch job);
 2. drops lines already ingested - within the batch, and against earlier batches
-   (the clean table is partitioned by file name, so only the batch's files are read);
+   (of whose clean lines only file names and line numbers are read, within the batch's
+   range of file names);
 3. writes the new clean lines and the malformed lines under ``batch_id=<id>``;
 4. folds the new lines into the daily net value table and into the per-consumer
    partial aggregates, rewriting only the buckets that hold the batch's days and
@@ -85,30 +86,30 @@ class OrderStream:
         return feeds.clean_order_lines(feeds.parse_order_lines(none)).select(*CLEAN_COLUMNS).schema
 
     def _read_clean(self, *paths: str) -> DataFrame:
-        """Clean lines of some batches.  The schema is given, since a batch of re-delivered lines has no file."""
+        """Clean lines of some batches."""
         reader = self.spark.read.schema(self._clean_schema()).option("basePath", self.clean_dir)
         return reader.parquet(*paths).select(*CLEAN_COLUMNS)
 
-    def _previous_clean(self, batch_id: int, files: list[str]) -> DataFrame | None:
+    def _previous_clean(self, batch_id: int, parsed: DataFrame) -> DataFrame | None:
+        """File names and line numbers of earlier batches' clean lines, within the range of file names in ``parsed``."""
         earlier = [b for b in finished(self.spark, self.clean_dir, "batch_id") if b < batch_id]
         if not earlier:
             return None
         paths = [posixpath.join(self.clean_dir, f"batch_id={b}") for b in earlier]
-        prev = self._read_clean(*paths)
-        return prev.where(F.col("file_name").isin(files)).select("file_name", "line_no")
+        first, last = parsed.agg(F.min("file_name"), F.max("file_name")).first()
+        return self._read_clean(*paths).where(F.col("file_name").between(first, last)).select("file_name", "line_no")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         parsed = feeds.parse_order_lines(batch.select(*FEED_COLUMNS)).cache()
         try:
-            files = [r["file_name"] for r in parsed.select("file_name").distinct().collect()]
             new = feeds.clean_order_lines(parsed)
-            prev = self._previous_clean(batch_id, files)
+            prev = self._previous_clean(batch_id, parsed)
             if prev is not None:
                 new = new.join(prev, ["file_name", "line_no"], "left_anti")
             new = new.select(*CLEAN_COLUMNS)
             clean_path = posixpath.join(self.clean_dir, f"batch_id={batch_id}")
-            new.write.mode("overwrite").partitionBy("file_name").parquet(clean_path)
+            new.write.mode("overwrite").parquet(clean_path)
             feeds.malformed_rows(parsed).write.mode("overwrite").parquet(
                 posixpath.join(self.quarantine_dir, f"batch_id={batch_id}")
             )

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -75,6 +76,17 @@ def _small_deliveries(spark, days: int, files: int):
     return spark.createDataFrame(rows, FEED_SCHEMA)
 
 
+def test_small_deliveries_share_files(spark, scratch_dir):
+    """The clean table has far fewer files than there are deliveries, and still tells which lines it has."""
+    landing = os.path.join(scratch_dir, "landing")
+    stream = OrderStream(spark, os.path.join(scratch_dir, "tables"))
+    for _ in range(2):
+        stage_deliveries(_small_deliveries(spark, 1, 100), landing)
+        stream.run(landing)
+        assert stream.clean_lines().count() == 100
+    assert len(glob.glob(f"{stream.clean_dir}/**/*.parquet", recursive=True)) < 50
+
+
 def test_batches_are_limited_by_bytes(spark, scratch_dir, monkeypatch):
     """Many small deliveries make one batch; where they have more bytes than a batch takes, they make several."""
     landing = os.path.join(scratch_dir, "landing")
