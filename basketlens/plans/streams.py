@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
 from basketlens.session import work_path
 from basketlens.sources.tables import read_feed_files, read_products
@@ -24,7 +25,8 @@ def _run(spark: SparkSession, data_dir: str, root: str | None, with_features: bo
     stage_deliveries(feed, landing)
     products = read_products(spark, data_dir) if with_features else None
     stream = OrderStream(spark, posixpath.join(root, "tables"), products)
-    stream.run(landing)
+    # the schema is known, so the landing folder needn't be listed for it
+    stream.run(landing, feed_schema=StructType([*feed.schema, StructField("received_on", DateType())]))
     return stream
 
 
