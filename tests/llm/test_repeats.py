@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from basketlens.llm import repeats
@@ -48,3 +49,14 @@ def test_equals_all_windows(spark, seed):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_reads_parts_of_arrow_batches(monkeypatch):
+    texts = [b"first", b"", b"second text", b"third", b"4"]
+    batch = pa.RecordBatch.from_pydict({"key": list(range(5)), "text": pa.array(texts, pa.binary())})
+    for chunk in (1, 8, 100):
+        monkeypatch.setattr(repeats, "CHUNK", chunk)
+        found = {}
+        for keys, data, ends in repeats._chunks([batch[:0], batch[1:4], batch[4:]]):
+            found |= {int(k): bytes(data[a:b]) for k, a, b in zip(keys, [0, *ends], ends)}
+        assert found == dict(enumerate(texts[1:], 1))
