@@ -217,3 +217,30 @@ def test_correlation_is_null_for_constant_columns(spark):
     assert abs(found["a", "b"] - np.corrcoef([r[0] for r in rows], [r[1] for r in rows])[0, 1]) < 1e-12
     assert found["a", "a"] == 1.0
     assert [v for k, v in found.items() if "c" in k] == [None] * 5
+
+
+def test_many_labelings_in_one_pass_follow_the_stored_rule(spark):
+    # whole numbers, so that many rows are as near to one centroid as to another
+    rows = [(f"c{i}", float(i % 7), float(i % 5), float(i % 3)) for i in range(210)]
+    points, cols = spark.createDataFrame(rows, "consumer_id string, a double, b double, c double"), ["a", "b", "c"]
+    fits = {f"k{k}": [[float(j), float(j % 4), 1.0] for j in range(k)] for k in (2, 5, 10)}
+    expected = points
+    for name, centroids in fits.items():
+        expected = clustering.assign(expected, centroids, cols, name)
+    found = clustering.assign_many(points, fits, cols)
+    assert found.schema.simpleString() == expected.schema.simpleString()
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_fits_that_share_their_matrices_agree_with_single_ones(spark):
+    rows = [(f"c{i}", float(i % 4) * 10 + i / 1000, float(i % 4 // 2) * 10 - i / 500) for i in range(400)]
+    points, cols = spark.createDataFrame(rows, "consumer_id string, a double, b double"), ["a", "b"]
+    ordered = clustering.stable_order(points, "consumer_id").cache()
+    packed = clustering.matrices(ordered, cols).cache()
+    for k in (2, 4):
+        centroids, sizes = clustering.fit_kmeans(ordered, cols, k, key=None, packed=packed)
+        alone = clustering.fit_kmeans(points, cols, k)
+        assert sizes == alone[1] and sum(sizes) == 400
+        assert [x for c in centroids for x in c] == pytest.approx([x for c in alone[0] for x in c], rel=1e-12)
+    ordered.unpersist()
+    packed.unpersist()
